@@ -12,11 +12,10 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true"))
+               .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-ckpt-")))
     s = builder.getOrCreate()
     s.sparkContext.setLogLevel("ERROR")
-    if not s.sparkContext.getCheckpointDir() and not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tessera-ckpt-"))
     yield s
     s.stop()
 
