@@ -1,0 +1,176 @@
+"""Small per-pair helpers for polygons held as ring arrays.
+
+They run inside Arrow-batched pandas UDFs on pairs produced by grid joins, one
+(rectangle or segment, polygon) pair per row; the polygons are district-sized
+(hundreds of vertices), so each call is cheap and independent.
+"""
+
+from __future__ import annotations
+
+import math
+
+
+def _clip_ring(pts, xmin, ymin, xmax, ymax):
+    """Sutherland-Hodgman clip of a closed ring (list of (x, y), closed) by a rectangle."""
+    poly = pts[:-1]
+    for edge in range(4):
+        if not poly:
+            break
+
+        def inside(p):
+            return (p[0] >= xmin, p[0] <= xmax, p[1] >= ymin, p[1] <= ymax)[edge]
+
+        def cut(p, q):
+            if edge < 2:
+                x = xmin if edge == 0 else xmax
+                t = (x - p[0]) / (q[0] - p[0])
+                return (x, p[1] + t * (q[1] - p[1]))
+            y = ymin if edge == 2 else ymax
+            t = (y - p[1]) / (q[1] - p[1])
+            return (p[0] + t * (q[0] - p[0]), y)
+
+        out = []
+        for i, cur in enumerate(poly):
+            prev = poly[i - 1]
+            if inside(cur):
+                if not inside(prev):
+                    out.append(cut(prev, cur))
+                out.append(cur)
+            elif inside(prev):
+                out.append(cut(prev, cur))
+        poly = out
+    return poly
+
+
+def _area(poly):
+    n = len(poly)
+    return abs(sum(poly[i][0] * poly[(i + 1) % n][1] - poly[(i + 1) % n][0] * poly[i][1] for i in range(n))) / 2
+
+
+def clipped_area(rings, xmin, ymin, xmax, ymax) -> float:
+    """Area of a polygon (shell, then holes) inside a closed rectangle.
+
+    The clip interpolates crossing points, so a rectangle lying wholly inside
+    the polygon can come out a few ulps off its own area; such a result is
+    snapped to the rectangle's area, and a result within the same rounding
+    of zero to 0.
+    """
+    # Work relative to the rectangle's corner so the shoelace sums stay small.
+    w, h = xmax - xmin, ymax - ymin
+    total = 0.0
+    for k, ring in enumerate(rings):
+        local = [(x - xmin, y - ymin) for x, y in ring]
+        a = _area(_clip_ring(local, 0.0, 0.0, w, h))
+        total += a if k == 0 else -a
+    own = w * h
+    tol = 1e-9 * own
+    if abs(total - own) <= tol:
+        return own
+    if total <= tol:
+        return 0.0
+    return min(total, own)
+
+
+def _orient(ax, ay, bx, by, px, py):
+    v = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
+    return (v > 0) - (v < 0)
+
+
+def locate(rings, px, py) -> int:
+    """2 interior, 1 boundary, 0 exterior of a point against a polygon's rings."""
+    inside = False
+    for ring in rings:
+        for (ax, ay), (bx, by) in zip(ring, ring[1:]):
+            o = _orient(ax, ay, bx, by, px, py)
+            if o == 0 and min(ax, bx) <= px <= max(ax, bx) and min(ay, by) <= py <= max(ay, by):
+                return 1
+            if (ay <= py < by and o > 0) or (by <= py < ay and o < 0):
+                inside = not inside
+    return 2 if inside else 0
+
+
+def _cuts(x0, y0, x1, y1, rings):
+    """Parameters in (0, 1) where a segment meets any polygon edge, plus both ends."""
+    ts = {0.0, 1.0}
+    dx, dy = x1 - x0, y1 - y0
+    for ring in rings:
+        for (ax, ay), (bx, by) in zip(ring, ring[1:]):
+            ex, ey = bx - ax, by - ay
+            den = dx * ey - dy * ex
+            if den != 0:
+                t = ((ax - x0) * ey - (ay - y0) * ex) / den
+                u = ((ax - x0) * dy - (ay - y0) * dx) / den
+                if 0 <= t <= 1 and 0 <= u <= 1:
+                    ts.add(min(1.0, max(0.0, t)))
+            else:
+                # Parallel: an edge end lying on the segment splits it.
+                for qx, qy in ((ax, ay), (bx, by)):
+                    if _orient(x0, y0, x1, y1, qx, qy) == 0:
+                        length2 = dx * dx + dy * dy
+                        if length2 > 0:
+                            t = ((qx - x0) * dx + (qy - y0) * dy) / length2
+                            if 0 < t < 1:
+                                ts.add(t)
+    return sorted(ts)
+
+
+def pieces(x0, y0, x1, y1, rings):
+    """(length, location) of the pieces of a segment split at the polygon's boundary."""
+    length = math.hypot(x1 - x0, y1 - y0)
+    ts = _cuts(x0, y0, x1, y1, rings)
+    out = []
+    for a, b in zip(ts, ts[1:]):
+        if b <= a:
+            continue
+        m = (a + b) / 2
+        out.append(((b - a) * length, locate(rings, x0 + (x1 - x0) * m, y0 + (y1 - y0) * m)))
+    if length == 0:
+        out.append((0.0, locate(rings, x0, y0)))
+    return out
+
+
+def length_in_closed(x0, y0, x1, y1, rings) -> float:
+    """Length of a segment inside a polygon's closed area."""
+    return sum(length for length, loc in pieces(x0, y0, x1, y1, rings) if loc > 0)
+
+
+def relate_rectangle(rings, xmin, ymin, xmax, ymax) -> str:
+    """DE-9IM matrix of a rectangle (positive area) against a polygon.
+
+    Decided from the pieces of each boundary split at the other boundary and
+    located by exact-sign orientation tests, so no area is compared.
+    """
+    rect = [(xmin, ymin), (xmin, ymax), (xmax, ymax), (xmax, ymin), (xmin, ymin)]
+    r_loc = [loc for (ax, ay), (bx, by) in zip(rect, rect[1:])
+             for length, loc in pieces(ax, ay, bx, by, rings) if length > 0]
+    p_loc = [loc for ring in rings for (ax, ay), (bx, by) in zip(ring, ring[1:])
+             for length, loc in pieces(ax, ay, bx, by, [rect]) if length > 0]
+    ib = 2 in p_loc
+    eb = 0 in p_loc
+    bi = 2 in r_loc
+    be = 0 in r_loc
+    bb_line = 1 in r_loc
+    if ib:
+        ii, ie = True, True
+    elif bi or be:
+        ii, ie = bi, be
+    else:
+        centre = locate(rings, (xmin + xmax) / 2, (ymin + ymax) / 2)
+        ii, ie = centre == 2, centre == 0
+    ei = eb or not p_loc
+    if bb_line:
+        bb = "1"
+    else:
+        touch = any(locate([rect], x, y) == 1 for ring in rings for x, y in ring) or any(
+            locate(rings, x, y) == 1 for x, y in rect)
+        if not touch:
+            for ring in rings:
+                for (ax, ay), (bx, by) in zip(ring, ring[1:]):
+                    for (cx, cy), (dx, dy) in zip(rect, rect[1:]):
+                        o1, o2 = _orient(cx, cy, dx, dy, ax, ay), _orient(cx, cy, dx, dy, bx, by)
+                        o3, o4 = _orient(ax, ay, bx, by, cx, cy), _orient(ax, ay, bx, by, dx, dy)
+                        if o1 * o2 < 0 and o3 * o4 < 0:
+                            touch = True
+        bb = "0" if touch else "F"
+    f = lambda flag, d: d if flag else "F"
+    return "".join([f(ii, "2"), f(ib, "1"), f(ie, "2"), f(bi, "1"), bb, f(be, "1"), f(ei, "2"), f(eb, "1"), "2"])

@@ -60,3 +60,43 @@ def merged_vertices(vertices: DataFrame, id_col: str = "road_id") -> DataFrame:
     rep = (F.lag("x").over(w) == F.col("x")) & (F.lag("y").over(w) == F.col("y"))
     kept = vertices.withColumn("_rep", F.coalesce(rep, F.lit(False))).filter(~F.col("_rep")).drop("_rep")
     return kept.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
+
+
+def polygon_ring_vertices(df: DataFrame, id_col: str, wkt_col: str = "wkt") -> DataFrame:
+    """One row per vertex of a POLYGON's rings: id, ring (0 = shell), pos, x, y."""
+    body = F.regexp_replace(F.col(wkt_col), r"(?is)^\s*POLYGON\s*\(\s*\(", "")
+    body = F.regexp_replace(body, r"\)\s*\)\s*$", "")
+    rings = df.select(F.col(id_col), F.posexplode(F.split(body, r"\)\s*,\s*\(")).alias("ring", "txt"))
+    pts = rings.select(id_col, "ring", F.posexplode(F.split(F.trim("txt"), r"\s*,\s*")).alias("pos", "p"))
+    xy = F.split(F.trim("p"), r"\s+")
+    return pts.select(id_col, F.col("ring").cast("int").alias("ring"), F.col("pos").cast("int").alias("pos"),
+                      F.get(xy, 0).cast("double").alias("x"), F.get(xy, 1).cast("double").alias("y"))
+
+
+def district_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boundary segments of every district ring: district_id, ring, pos, x0, y0, x1, y1."""
+    d = read_table(spark, tables_dir, "districts").select("district_id", "wkt")
+    v = polygon_ring_vertices(d, "district_id")
+    w = Window.partitionBy("district_id", "ring").orderBy("pos")
+    return (v.select("district_id", "ring", "pos", F.col("x").alias("x0"), F.col("y").alias("y0"),
+                     F.lead("x").over(w).alias("x1"), F.lead("y").over(w).alias("y1"))
+            .filter(F.col("x1").isNotNull()))
+
+
+def district_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each district's rings as arrays, with its bounds and area (shell minus holes)."""
+    d = read_table(spark, tables_dir, "districts").select("district_id", "wkt")
+    v = polygon_ring_vertices(d, "district_id")
+    r = v.groupBy("district_id", "ring").agg(F.sort_array(F.collect_list(F.struct("pos", "x", "y"))).alias("p"))
+    r = r.select("district_id", "ring", F.transform("p", lambda e: F.struct(e["x"].alias("x"), e["y"].alias("y")))
+                 .alias("pts"))
+    shoelace = F.aggregate(F.arrays_zip(F.slice("pts", 1, F.size("pts") - 1), F.slice("pts", 2, F.size("pts") - 1)),
+                           F.lit(0.0), lambda acc, s: acc + s["0"]["x"] * s["1"]["y"] - s["1"]["x"] * s["0"]["y"])
+    r = r.withColumn("a", F.abs(shoelace) / 2)
+    return r.groupBy("district_id").agg(
+        F.sort_array(F.collect_list(F.struct("ring", "pts"))).alias("rings"),
+        F.sum(F.when(F.col("ring") == 0, F.col("a")).otherwise(-F.col("a"))).alias("area"),
+        F.min(F.array_min(F.transform("pts", lambda e: e["x"]))).alias("xmin"),
+        F.min(F.array_min(F.transform("pts", lambda e: e["y"]))).alias("ymin"),
+        F.max(F.array_max(F.transform("pts", lambda e: e["x"]))).alias("xmax"),
+        F.max(F.array_max(F.transform("pts", lambda e: e["y"]))).alias("ymax"))
