@@ -85,13 +85,15 @@ def _explode(df: DataFrame, prefix: str, cell: float, other_levels: list[int]) -
     return df.withColumnRenamed("_lvl", f"{prefix}_lvl")
 
 
-def box_pairs(a: DataFrame, b: DataFrame, cell: float | None = None, pad: float = 0.0) -> DataFrame:
+def box_pairs(a: DataFrame, b: DataFrame, cell: float | None = None, pad: float = 0.0, on=()) -> DataFrame:
     """All pairs (row of ``a``, row of ``b``) whose closed boxes meet.
 
     ``a`` must carry columns ``a_xmin, a_ymin, a_xmax, a_ymax`` and ``b`` the
     same with prefix ``b_``; other columns must not collide.  ``pad`` widens
-    ``a``'s boxes on all sides (for distance joins).  The result has every
-    column of both sides and no helper columns.
+    ``a``'s boxes on all sides (for distance joins).  ``on`` lists extra
+    ``(a_column, b_column)`` equalities that become join keys, such as the id
+    of the shape both boxes belong to.  The result has every column of both
+    sides and no helper columns.
     """
     a_cols, b_cols = a.columns, b.columns
     if pad:
@@ -132,4 +134,6 @@ def box_pairs(a: DataFrame, b: DataFrame, cell: float | None = None, pad: float
         & (F.floor(F.greatest(F.col(axmin), F.col("b_xmin")) / size) == F.col("_cx"))
         & (F.floor(F.greatest(F.col(aymin), F.col("b_ymin")) / size) == F.col("_cy"))
     )
+    for ac, bc in on:
+        cond = cond & (F.col(ac) == F.col(bc))
     return ea.join(eb, cond, "inner").select(*a_cols, *b_cols)

@@ -370,7 +370,11 @@ def _normal_batches(batches):
 
 def distinct_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of shapes equal after normalising ring starts, windings and member order."""
-    keyed = LY.shape_layer(spark, tables_dir).select("shape_id", "geom_type", "parts").mapInArrow(
+    return distinct_shapes_of(LY.shape_layer(spark, tables_dir))
+
+
+def distinct_shapes_of(layer: DataFrame) -> DataFrame:
+    keyed = layer.select("shape_id", "geom_type", "parts").mapInArrow(
         _normal_batches, "shape_id bigint, key string")
     return keyed.groupBy("key").agg(F.min("shape_id").alias("shape_id"), F.count("*").alias("copies"),
                                     F.sort_array(F.collect_list("shape_id")).alias("shape_ids")).drop("key")

@@ -232,3 +232,9 @@ def nearest_road_per_sighting(spark: SparkSession, tables_dir: str, r: float = 3
                     F.struct(F.col("distance"), F.col("b_road_id"), F.col("b_part"), F.col("b_pos")))
     return (near.groupBy(F.col("a_sighting_id").alias("sighting_id")).agg(best.alias("b"))
             .select("sighting_id", "b.road_id", "b.distance", "b.measure"))
+
+
+def node_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Road lines split wherever they meet each other or themselves."""
+    from ..operators.noding import split_lines
+    return split_lines(L.merged_vertices(_vertices(spark, tables_dir)), ["road_id", "part"])
