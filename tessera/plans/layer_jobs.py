@@ -378,3 +378,113 @@ def distinct_shapes_of(layer: DataFrame) -> DataFrame:
         _normal_batches, "shape_id bigint, key string")
     return keyed.groupBy("key").agg(F.min("shape_id").alias("shape_id"), F.count("*").alias("copies"),
                                     F.sort_array(F.collect_list("shape_id")).alias("shape_ids")).drop("key")
+
+
+def label_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One label point on or inside each non-empty shape with finite coordinates.
+
+    Polygons: the middle of the longest span inside a member along the
+    horizontal line at that member's mid-height (earlier members win ties).
+    Lines: the vertex nearest the length-weighted centroid, inner vertices
+    first.  Points: the point nearest their mean.  All steps are joins and
+    aggregates over the vertex and segment tables.
+    """
+    layer = LY.with_summary(LY.shape_layer(spark, tables_dir)).filter(~F.col("is_empty") & F.col("finite"))
+    v = LY.vertices(layer)
+    seg = LY.segments(layer)
+    # Polygon members: spans of the mid-height line.
+    mid = (v.filter(F.col("type") == "Polygon").groupBy("shape_id", "part")
+           .agg(((F.min("y") + F.max("y")) / 2).alias("ym")))
+    s = seg.filter(F.col("dim") == 2).join(mid, ["shape_id", "part"])
+    hit = (((F.col("y0") <= F.col("ym")) & (F.col("ym") < F.col("y1")))
+           | ((F.col("y1") <= F.col("ym")) & (F.col("ym") < F.col("y0"))))
+    xs = s.filter(hit).select("shape_id", "part", "ym", (F.col("x0") + (F.col("ym") - F.col("y0"))
+                                                         * (F.col("x1") - F.col("x0")) / (F.col("y1") - F.col("y0"))).alias("x"))
+    w = Window.partitionBy("shape_id", "part").orderBy("x")
+    xs = xs.withColumn("rn", F.row_number().over(w)).withColumn("nx", F.lead("x").over(w))
+    spans = xs.filter(F.col("rn") % 2 == 1).filter(F.col("nx").isNotNull())
+    poly = spans.groupBy("shape_id").agg(F.min_by(
+        F.struct(((F.col("x") + F.col("nx")) / 2).alias("x"), F.col("ym").alias("y")),
+        F.struct((F.col("x") - F.col("nx")).alias("neg_len"), F.col("part"))).alias("p"))
+    poly = poly.select("shape_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
+    has_poly = layer.filter(F.exists("parts", lambda p: (p["type"] == "Polygon") & (F.size(p["rings"]) > 0)))
+    # Line members: vertex nearest the length-weighted centroid, inner vertices preferred.
+    ln = seg.filter(F.col("dim") == 1)
+    length = F.sqrt((F.col("x1") - F.col("x0")) ** 2 + (F.col("y1") - F.col("y0")) ** 2)
+    cen = ln.groupBy("shape_id").agg(
+        F.try_divide(F.sum(length * (F.col("x0") + F.col("x1")) / 2), F.sum(length)).alias("cx"),
+        F.try_divide(F.sum(length * (F.col("y0") + F.col("y1")) / 2), F.sum(length)).alias("cy"))
+    lv = v.filter(F.col("type") == "LineString")
+    last = F.max("pos").over(Window.partitionBy("shape_id", "part", "ring"))
+    lv = lv.withColumn("inner", (F.col("pos") > 0) & (F.col("pos") < last))
+    any_inner = lv.groupBy("shape_id").agg(F.max(F.col("inner").cast("int")).alias("has_inner"))
+    lv = lv.join(cen, "shape_id").join(any_inner, "shape_id").filter(F.col("inner") | (F.col("has_inner") == 0))
+    # Without a centroid (all segments of zero length) every vertex is equally near.
+    d2 = F.coalesce((F.col("x") - F.col("cx")) ** 2 + (F.col("y") - F.col("cy")) ** 2, F.lit(0.0))
+    line = lv.groupBy("shape_id").agg(F.min_by(F.struct("x", "y"), F.struct(d2.alias("d"), "part", "pos")).alias("p"))
+    line = line.select("shape_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
+    has_line = layer.filter(F.exists("parts", lambda p: (p["type"] == "LineString") & (F.size(p["rings"]) > 0)))
+    # Points: nearest their mean.
+    pv = v.filter(F.col("type") == "Point")
+    mean = pv.groupBy("shape_id").agg(F.avg("x").alias("mx"), F.avg("y").alias("my"))
+    pd2 = (F.col("x") - F.col("mx")) ** 2 + (F.col("y") - F.col("my")) ** 2
+    pts = pv.join(mean, "shape_id").groupBy("shape_id").agg(
+        F.min_by(F.struct("x", "y"), F.struct(pd2.alias("d"), "part", "pos")).alias("p"))
+    pts = pts.select("shape_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
+    ids_poly = has_poly.select("shape_id")
+    ids_line = has_line.select("shape_id").join(ids_poly, "shape_id", "left_anti")
+    ids_pts = layer.select("shape_id").join(ids_poly, "shape_id", "left_anti").join(ids_line, "shape_id", "left_anti")
+    return (poly.join(ids_poly, "shape_id", "left_semi")
+            .unionByName(line.join(ids_line, "shape_id", "left_semi"))
+            .unionByName(pts.join(ids_pts, "shape_id", "left_semi")))
+
+
+def snap_to_layer(spark: SparkSession, tables_dir: str, tolerance: float = 2.0, cell=None) -> DataFrame:
+    """Snap footpath lines onto road vertices closer than ``tolerance``, then insert nearby road vertices.
+
+    Both steps are grid joins (footpath vertices against road vertices, road
+    vertices against the moved segments) followed by a nearest pick per row.
+    """
+    from ..functions.segments import nearest_on_segment
+    from ..sources import lines as RL
+
+    layer = LY.with_summary(LY.shape_layer(spark, tables_dir)).filter(
+        (F.col("layer") == "footpaths") & (F.col("geom_type") == "LineString") & ~F.col("is_empty") & F.col("finite"))
+    fv = LY.vertices(layer).select("shape_id", "pos", "x", "y")
+    rv = RL.road_vertices(spark, tables_dir).select("x", "y").distinct()
+    t = float(tolerance)
+    a = fv.select(F.col("shape_id").alias("a_shape_id"), F.col("pos").alias("a_pos"), F.col("x").alias("a_x"),
+                  F.col("y").alias("a_y"), F.col("x").alias("a_xmin"), F.col("y").alias("a_ymin"),
+                  F.col("x").alias("a_xmax"), F.col("y").alias("a_ymax"))
+    b = rv.select(F.col("x").alias("b_x"), F.col("y").alias("b_y"), F.col("x").alias("b_xmin"),
+                  F.col("y").alias("b_ymin"), F.col("x").alias("b_xmax"), F.col("y").alias("b_ymax"))
+    d = F.sqrt((F.col("a_x") - F.col("b_x")) ** 2 + (F.col("a_y") - F.col("b_y")) ** 2)
+    near = box_pairs(a, b, cell=cell, pad=t).filter(d < t)
+    snap = near.groupBy("a_shape_id", "a_pos").agg(
+        F.min_by(F.struct("b_x", "b_y"), F.struct(d.alias("d"), "b_x", "b_y")).alias("s"))
+    moved = (fv.join(snap.select(F.col("a_shape_id").alias("shape_id"), F.col("a_pos").alias("pos"), "s"),
+                     ["shape_id", "pos"], "left")
+             .select("shape_id", "pos", F.coalesce("s.b_x", "x").alias("x"), F.coalesce("s.b_y", "y").alias("y")))
+    w = Window.partitionBy("shape_id").orderBy("pos")
+    segs = (moved.select("shape_id", "pos", F.col("x").alias("x0"), F.col("y").alias("y0"),
+                         F.lead("x").over(w).alias("x1"), F.lead("y").over(w).alias("y1"))
+            .filter(F.col("x1").isNotNull()))
+    sa = rv.select(F.col("x").alias("a_x"), F.col("y").alias("a_y"), F.col("x").alias("a_xmin"),
+                   F.col("y").alias("a_ymin"), F.col("x").alias("a_xmax"), F.col("y").alias("a_ymax"))
+    sb = segs.select(F.col("shape_id").alias("b_shape_id"), F.col("pos").alias("b_pos"),
+                     *[F.col(c).alias(f"b_{c}") for c in ("x0", "y0", "x1", "y1")],
+                     F.least("x0", "x1").alias("b_xmin"), F.least("y0", "y1").alias("b_ymin"),
+                     F.greatest("x0", "x1").alias("b_xmax"), F.greatest("y0", "y1").alias("b_ymax"))
+    tt, qx, qy = nearest_on_segment("a_x", "a_y", "b_x0", "b_y0", "b_x1", "b_y1")
+    ds = F.sqrt((F.col("a_x") - qx) ** 2 + (F.col("a_y") - qy) ** 2)
+    cand = box_pairs(sa, sb, cell=cell, pad=t).withColumn("d", ds).withColumn("tt", tt).filter(F.col("d") < t)
+    own = moved.select(F.col("shape_id").alias("b_shape_id"), F.col("x").alias("a_x"), F.col("y").alias("a_y"))
+    cand = cand.join(own, ["b_shape_id", "a_x", "a_y"], "left_anti")
+    ins = cand.groupBy("b_shape_id", "a_x", "a_y").agg(F.min_by(F.struct("b_pos", "tt"), F.struct("d", "b_pos")).alias("s"))
+    inserted = ins.select(F.col("b_shape_id").alias("shape_id"), F.col("s.b_pos").alias("pos"),
+                          F.col("s.tt").alias("t"), F.col("a_x").alias("x"), F.col("a_y").alias("y"))
+    allv = moved.withColumn("t", F.lit(-1.0)).unionByName(inserted.select("shape_id", "pos", "t", "x", "y"))
+    wo = Window.partitionBy("shape_id").orderBy("pos", "t")
+    rep = (F.lag("x").over(wo) == F.col("x")) & (F.lag("y").over(wo) == F.col("y"))
+    allv = allv.withColumn("_rep", F.coalesce(rep, F.lit(False))).filter(~F.col("_rep"))
+    return allv.select("shape_id", (F.row_number().over(wo) - 1).cast("int").alias("pos"), "x", "y")

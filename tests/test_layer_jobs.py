@@ -108,3 +108,29 @@ def test_audits(spark, folder):
     codes = {r.shape_id: r.code for r in Q.audit_validity(spark, folder).collect()}
     assert codes.get(14) == 5 and codes.get(15) == 2
     assert 1 not in codes and 2 not in codes
+
+
+def test_label_points(spark, folder):
+    got = _by_id(J.label_points(spark, folder))
+    # Shape 1: the mid-height line y = 5 runs inside from x = 0 to 10 (the hole spans y 2..4).
+    assert (got[1].x, got[1].y) == (5.0, 5.0)
+    assert (got[3].x, got[3].y) == (3.0, 4.0)
+    assert (got[5].x, got[5].y) == (5.0, 6.0)
+    assert (got[7].x, got[7].y) == (1.0, 1.0)
+
+
+def test_snap_to_layer(spark):
+    d = tempfile.mkdtemp(prefix="snap-")
+    shapes = [(1, "footpaths", 0, "LINESTRING (0 0.5, 10 1)", None),
+              (2, "footpaths", 0, "LINESTRING (50 50, 60 60)", None)]
+    roads = [(100, "Main", "primary", "LINESTRING (0 0, 5 0, 10 0)")]
+    spark.createDataFrame(shapes, "shape_id bigint, layer string, srid int, wkt string, wkb binary").write.parquet(
+        os.path.join(d, "shapes.parquet"))
+    spark.createDataFrame(roads, "road_id bigint, name string, road_class string, wkt string").write.parquet(
+        os.path.join(d, "roads.parquet"))
+    got = {}
+    for r in J.snap_to_layer(spark, d, tolerance=2.0).collect():
+        got.setdefault(r.shape_id, []).append((r.pos, r.x, r.y))
+    # Both ends snap onto road vertices, and the middle road vertex is inserted.
+    assert [(x, y) for _, x, y in sorted(got[1])] == [(0.0, 0.0), (5.0, 0.0), (10.0, 0.0)]
+    assert [(x, y) for _, x, y in sorted(got[2])] == [(50.0, 50.0), (60.0, 60.0)]
