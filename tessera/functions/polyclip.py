@@ -172,5 +172,5 @@ def relate_rectangle(rings, xmin, ymin, xmax, ymax) -> str:
                         if o1 * o2 < 0 and o3 * o4 < 0:
                             touch = True
         bb = "0" if touch else "F"
-    f = lambda flag, d: d if flag else "F"
+    f = lambda flag, d: d if flag else "F"
     return "".join([f(ii, "2"), f(ib, "1"), f(ie, "2"), f(bi, "1"), bb, f(be, "1"), f(ei, "2"), f(eb, "1"), "2"])

@@ -107,7 +107,7 @@ def profile_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
                           & (F.get(F.get(p["rings"], 0), 0)["y"] == _last(F.get(p["rings"], 0))["y"]))
     is_closed = F.when(gt.isin("LineString", "MultiLineString"), ~F.col("is_empty") & all_closed)
     shell = F.get(F.get(F.col("parts"), 0)["rings"], 0)
-    corner = lambda v: (((v["x"] == F.col("xmin")) | (v["x"] == F.col("xmax")))
+    corner = lambda v: (((v["x"] == F.col("xmin")) | (v["x"] == F.col("xmax")))
                         & ((v["y"] == F.col("ymin")) | (v["y"] == F.col("ymax"))))
     sides = F.arrays_zip(F.slice(shell, 1, 4), F.slice(shell, 2, 4))
     axis = F.forall(sides, lambda s: (s["0"]["x"] == s["1"]["x"]) != (s["0"]["y"] == s["1"]["y"]))
@@ -231,7 +231,7 @@ def map_layer(layer: DataFrame, vertex_fn) -> DataFrame:
 def map_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The standard run of ``map_layer``: the default affine map on every vertex, then new bounds."""
     a, b, c, d, e, f = DEFAULT_AFFINE
-    fn = lambda v: F.struct((v["x"] * a + v["y"] * b + F.lit(c)).alias("x"),
+    fn = lambda v: F.struct((v["x"] * a + v["y"] * b + F.lit(c)).alias("x"),
                             (v["x"] * d + v["y"] * e + F.lit(f)).alias("y"), v["z"].alias("z"))
     out = map_layer(LY.shape_layer(spark, tables_dir), fn)
     return out.select("shape_id", "geom_type", "num_points", "xmin", "ymin", "xmax", "ymax")
@@ -241,7 +241,7 @@ def reduce_precision(spark: SparkSession, tables_dir: str, scale: float = 0.1) -
     """Snap to a 1/scale grid (halves up), drop repeats and collapsed lines and rings."""
     layer = LY.with_summary(LY.shape_layer(spark, tables_dir)).filter(F.col("finite"))
     v = LY.vertices(layer)
-    snap = lambda c: F.floor(F.col(c) * scale + 0.5) / scale
+    snap = lambda c: F.floor(F.col(c) * scale + 0.5) / scale
     v = v.withColumns({"x": snap("x"), "y": snap("y")})
     w = Window.partitionBy("shape_id", "part", "ring").orderBy("pos")
     rep = (F.lag("x").over(w) == F.col("x")) & (F.lag("y").over(w) == F.col("y"))
