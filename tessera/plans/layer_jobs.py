@@ -488,3 +488,20 @@ def snap_to_layer(spark: SparkSession, tables_dir: str, tolerance: float = 2.0,
     rep = (F.lag("x").over(wo) == F.col("x")) & (F.lag("y").over(wo) == F.col("y"))
     allv = allv.withColumn("_rep", F.coalesce(rep, F.lit(False))).filter(~F.col("_rep"))
     return allv.select("shape_id", (F.row_number().over(wo) - 1).cast("int").alias("pos"), "x", "y")
+
+
+def _valid_polygon_segments(spark, tables_dir):
+    from .quality_jobs import first_defects
+    from ..session import cut_lineage
+    layer = cut_lineage(LY.with_summary(LY.shape_layer(spark, tables_dir)).filter(
+        F.col("geom_type").isin("Polygon", "MultiPolygon") & ~F.col("is_empty") & F.col("finite")))
+    valid = layer.join(first_defects(layer).select("shape_id"), "shape_id", "left_anti")
+    segs = LY.segments(valid).filter(F.col("dim") == 2)
+    return segs.join(valid.select("shape_id", "layer"), "shape_id")
+
+
+def union_polygons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rings of the union of each layer's valid polygons."""
+    from ..operators.poly_union import union_polygon_rings
+    return union_polygon_rings(_valid_polygon_segments(spark, tables_dir), ["layer"]).select(
+        "layer", "part", "ring", "pos", "x", "y")

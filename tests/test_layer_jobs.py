@@ -134,3 +134,32 @@ def test_snap_to_layer(spark):
     # Both ends snap onto road vertices, and the middle road vertex is inserted.
     assert [(x, y) for _, x, y in sorted(got[1])] == [(0.0, 0.0), (5.0, 0.0), (10.0, 0.0)]
     assert [(x, y) for _, x, y in sorted(got[2])] == [(50.0, 50.0), (60.0, 60.0)]
+
+
+def test_union_polygons(spark, folder):
+    rows = J.union_polygons(spark, folder).collect()
+    rings = {}
+    for r in sorted(rows, key=lambda r: (r.layer, r.part, r.ring, r.pos)):
+        rings.setdefault((r.layer, r.part, r.ring), []).append((r.x, r.y))
+    # Valid buildings 1, 2, 13 and 16 dissolve into one 20 x 10 rectangle; 16 fills the hole of 1.
+    assert rings[("buildings", 0, 0)] == [(0.0, 0.0), (0.0, 10.0), (20.0, 10.0), (20.0, 0.0), (0.0, 0.0)]
+    assert [k for k in rings if k[0] == "buildings"] == [("buildings", 0, 0)]
+
+
+def test_union_polygons_crossing(spark):
+    from tessera.operators.poly_union import union_polygon_rings
+    from tessera.sources import layers as LY
+    d = spark.createDataFrame([
+        (1, "a", 0, "POLYGON ((0 0, 0 4, 4 4, 4 0, 0 0))", None),
+        (2, "a", 0, "POLYGON ((2 2, 2 6, 6 6, 6 2, 2 2))", None),
+        (3, "a", 0, "POLYGON ((10 0, 12 2, 14 0, 10 0))", None)],
+        "shape_id bigint, layer string, srid int, wkt string, wkb binary")
+    layer = LY.accepted(LY.parse_shapes(d))
+    segs = LY.segments(layer).filter("dim = 2").join(layer.select("shape_id", "layer"), "shape_id")
+    got = {}
+    for r in union_polygon_rings(segs, ["layer"]).collect():
+        got.setdefault((r.part, r.ring), []).append((r.pos, r.x, r.y))
+    ring0 = [(x, y) for _, x, y in sorted(got[(0, 0)])]
+    assert ring0 == [(0, 0), (0, 4), (2, 4), (2, 6), (6, 6), (6, 2), (4, 2), (4, 0), (0, 0)]
+    ring1 = [(x, y) for _, x, y in sorted(got[(1, 0)])]
+    assert ring1 == [(10, 0), (12, 2), (14, 0), (10, 0)]
