@@ -174,3 +174,52 @@ def relate_rectangle(rings, xmin, ymin, xmax, ymax) -> str:
         bb = "0" if touch else "F"
     f = lambda flag, d: d if flag else "F"
     return "".join([f(ii, "2"), f(ib, "1"), f(ie, "2"), f(bi, "1"), bb, f(be, "1"), f(ei, "2"), f(eb, "1"), "2"])
+
+
+def _oriented(rings, shell_ccw=True):
+    """Rings with the shell counter-clockwise and holes clockwise (or the reverse)."""
+    out = []
+    for k, ring in enumerate(rings):
+        a = sum(p[0] * q[1] - q[0] * p[1] for p, q in zip(ring, ring[1:]))
+        want_ccw = (k == 0) == shell_ccw
+        out.append(list(ring) if (a > 0) == want_ccw else list(ring)[::-1])
+    return out
+
+
+def _x_dy(x0, y0, x1, y1):
+    return (x0 + x1) / 2 * (y1 - y0)
+
+
+def intersection_area(rings_a, rings_b) -> float:
+    """Area of the intersection of two polygons (shell first, then holes), by Green's theorem.
+
+    The boundary of A inside B and the boundary of B inside A together bound
+    the intersection; a stretch both boundaries share counts once, and only
+    when both interiors lie on its same side.
+    """
+    a, b = _oriented(rings_a), _oriented(rings_b)
+    total = 0.0
+    for own, other, shared in ((a, b, True), (b, a, False)):
+        for ring in own:
+            for (x0, y0), (x1, y1) in zip(ring, ring[1:]):
+                length = math.hypot(x1 - x0, y1 - y0)
+                if length == 0:
+                    continue
+                ts = _cuts(x0, y0, x1, y1, other)
+                for s, t in zip(ts, ts[1:]):
+                    if t <= s:
+                        continue
+                    m = (s + t) / 2
+                    mx, my = x0 + (x1 - x0) * m, y0 + (y1 - y0) * m
+                    loc = locate(other, mx, my)
+                    if loc == 1:
+                        if not shared:
+                            continue
+                        # Step a little to the interior side (left of a counter-clockwise run).
+                        eps = 1e-7 * length
+                        loc = 2 if locate(other, mx - (y1 - y0) / length * eps, my + (x1 - x0) / length * eps) == 2 else 0
+                    if loc == 2:
+                        px0, py0 = x0 + (x1 - x0) * s, y0 + (y1 - y0) * s
+                        px1, py1 = x0 + (x1 - x0) * t, y0 + (y1 - y0) * t
+                        total += _x_dy(px0, py0, px1, py1)
+    return max(total, 0.0)
