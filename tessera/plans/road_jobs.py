@@ -238,3 +238,35 @@ def node_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Road lines split wherever they meet each other or themselves."""
     from ..operators.noding import split_lines
     return split_lines(L.merged_vertices(_vertices(spark, tables_dir)), ["road_id", "part"])
+
+
+def _network_pieces(spark, tables_dir):
+    pieces = node_lines(spark, tables_dir)
+    key = F.least(F.col("points"), F.reverse("points"))
+    return (pieces.groupBy(key.alias("points")).agg(F.min(F.struct("road_id", "part", "seq")).alias("first"))
+            .select(F.monotonically_increasing_id().alias("pid"), "points"))
+
+
+def polygonize(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bounded faces of the noded road network: least shell vertex, the next one, area and holes."""
+    from ..operators.polygonize import polygonize as faces_of
+    from ..session import cut_lineage
+    faces, _, _ = faces_of(cut_lineage(_network_pieces(spark, tables_dir)))
+    w = Window.partitionBy("part", "ring").orderBy("pos")
+    seg = faces.withColumn("nx", F.lead("x").over(w)).withColumn("ny", F.lead("y").over(w))
+    ring = seg.groupBy("part", "ring").agg(
+        (F.abs(F.sum(F.coalesce(F.col("x") * F.col("ny") - F.col("nx") * F.col("y"), F.lit(0.0)))) / 2).alias("a"),
+        F.min_by(F.struct("x", "y", "nx", "ny"), "pos").alias("start"))
+    return ring.groupBy("part").agg(
+        F.max(F.when(F.col("ring") == 0, F.col("start"))).alias("s"),
+        F.sum(F.when(F.col("ring") == 0, F.col("a")).otherwise(-F.col("a"))).alias("area"),
+        F.sum((F.col("ring") > 0).cast("int")).cast("int").alias("num_holes")
+    ).select(F.col("s.x").alias("x"), F.col("s.y").alias("y"), F.col("s.nx").alias("next_x"),
+             F.col("s.ny").alias("next_y"), "area", "num_holes")
+
+
+def polygonize_side_tables(spark: SparkSession, tables_dir: str):
+    """The dangles and cut edges set aside by polygonize, as (pid, points) tables."""
+    from ..operators.polygonize import polygonize as faces_of
+    _, dangles, cut_edges = faces_of(_network_pieces(spark, tables_dir))
+    return dangles, cut_edges
