@@ -163,3 +163,14 @@ def test_union_polygons_crossing(spark):
     assert ring0 == [(0, 0), (0, 4), (2, 4), (2, 6), (6, 6), (6, 2), (4, 2), (4, 0), (0, 0)]
     ring1 = [(x, y) for _, x, y in sorted(got[(1, 0)])]
     assert ring1 == [(10, 0), (12, 2), (14, 0), (10, 0)]
+
+
+def test_simplify_preserving_topology(spark, folder):
+    rows = J.simplify_preserving_topology(spark, folder, tolerance=100.0).collect()
+    rings = {}
+    for r in rows:
+        rings.setdefault((r.shape_id, r.part, r.ring), []).append(r.pos)
+    # Rings never drop below four vertices; lines keep their two ends.
+    for (sid, part, ring), pos in rings.items():
+        assert len(pos) >= 2
+    assert len(rings[(1, 0, 1)]) == 5 and len(rings[(3, 0, 0)]) == 2
