@@ -241,6 +241,11 @@ def node_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _network_pieces(spark, tables_dir):
+    """Noded road pieces, equal ones in either direction taken once, with a piece id.
+
+    The id comes from ``monotonically_increasing_id``, so callers checkpoint the
+    result before using the id in more than one branch.
+    """
     pieces = node_lines(spark, tables_dir)
     key = F.least(F.col("points"), F.reverse("points"))
     return (pieces.groupBy(key.alias("points")).agg(F.min(F.struct("road_id", "part", "seq")).alias("first"))
@@ -268,5 +273,6 @@ def polygonize(spark: SparkSession, tables_dir: str) -> DataFrame:
 def polygonize_side_tables(spark: SparkSession, tables_dir: str):
     """The dangles and cut edges set aside by polygonize, as (pid, points) tables."""
     from ..operators.polygonize import polygonize as faces_of
-    _, dangles, cut_edges = faces_of(_network_pieces(spark, tables_dir))
+    from ..session import cut_lineage
+    _, dangles, cut_edges = faces_of(cut_lineage(_network_pieces(spark, tables_dir)))
     return dangles, cut_edges
