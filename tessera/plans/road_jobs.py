@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.crossing import with_segment_meeting
+from ..functions.crossing import meeting_from_orientations, with_orientations
+from ..session import cut_lineage
 from ..functions.segments import nearest_on_segment
 from ..grid import box_pairs
 from ..operators import network as N
@@ -135,7 +136,9 @@ def crossing_join(spark: SparkSession, tables_dir: str, cell=None) -> DataFrame:
     keep = ["road_id", "part", "pos", "x0", "y0", "x1", "y1"]
     a, b = _segment_boxes(segs, "a_", keep), _segment_boxes(segs, "b_", keep)
     pairs = box_pairs(a, b, cell=cell).filter(F.col("a_road_id") < F.col("b_road_id"))
-    return (with_segment_meeting(pairs, "a_x0", "a_y0", "a_x1", "a_y1", "b_x0", "b_y0", "b_x1", "b_y1", "mt")
+    ends = ("a_x0", "a_y0", "a_x1", "a_y1", "b_x0", "b_y0", "b_x1", "b_y1")
+    cand = cut_lineage(with_orientations(pairs, *ends))
+    return (meeting_from_orientations(cand, *ends, "mt")
             .filter(F.col("mt").isNotNull())
             .select(F.col("a_road_id").alias("road_a"), F.col("a_part").alias("part_a"), F.col("a_pos").alias("seg_a"),
                     F.col("b_road_id").alias("road_b"), F.col("b_part").alias("part_b"), F.col("b_pos").alias("seg_b"),
