@@ -156,6 +156,16 @@ def _components(same: DataFrame, links: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.min(F.coalesce("component", "first")).alias("component")))
 
 
+def one_of_each_group(docs: DataFrame, threshold: int = THRESHOLD, width: int = WIDTH) -> DataFrame:
+    """The document of least id of every near-duplicate group, with its own columns.
+
+    Of rows that repeat an id one stays.  Rows without an id all stay.
+    """
+    kept = near_duplicate_groups(docs, threshold, width).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
+    named = docs.filter("doc_id is not null").join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    return named.dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+
+
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate group of every document: same words in nearly the same order."""
     return near_duplicate_groups(spark.read.parquet(f"{tables_dir}/documents.parquet"))
