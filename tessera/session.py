@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure the SparkContext has a reliable checkpoint folder.
 
-    The folder is the shared location named by ``spark.checkpoint.dir``; an
-    iterative operator cannot run without it, because its lineage would grow
-    with every round and a lost executor would replay all of it.
+    The folder is the shared location named by ``spark.checkpoint.dir``.  Only a local
+    session, whose executors share the driver's disk, may go without: it gets a new
+    temporary folder.  Elsewhere an iterative operator cannot run without the setting,
+    because a lost executor would replay all of its rounds.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,10 +24,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     folder = spark.conf.get(CHECKPOINT_CONF, None)
     if not folder:
-        raise RuntimeError(
-            "iterative operators need a shared checkpoint folder: set "
-            f"{CHECKPOINT_CONF} on the session"
-        )
+        if sc.master.split("[")[0] != "local":
+            raise RuntimeError(
+                "iterative operators need a shared checkpoint folder: set "
+                f"{CHECKPOINT_CONF} on the session"
+            )
+        folder = tempfile.mkdtemp(prefix="checkpoints-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
 
@@ -32,11 +37,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return it with a short plan."""
     ensure_checkpoint_dir(df.sparkSession)
-    # Persist first so that writing the checkpoint does not compute the plan a second time.
-    cached = df.persist()
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    return df.checkpoint(eager=True)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
