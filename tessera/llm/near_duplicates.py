@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from ..operators.components import connected_components
 from ..session import cut_lineage
 from .batches import long_lists, slices
+from .bloom import encode, held, key_hashes
 from .shingles import WIDTH, shingle_hashes
 
 THRESHOLD = 75
@@ -159,11 +160,19 @@ def _components(same: DataFrame, links: DataFrame) -> DataFrame:
 def one_of_each_group(docs: DataFrame, threshold: int = THRESHOLD, width: int = WIDTH) -> DataFrame:
     """The document of least id of every near-duplicate group, with its own columns.
 
-    Of rows that repeat an id one stays.  Rows without an id all stay.
+    Of rows that repeat an id one stays.  Rows without an id all stay.  A Bloom filter of
+    the ids to look at lets most documents pass without being shuffled.
     """
-    kept = near_duplicate_groups(docs, threshold, width).filter("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    named = docs.filter("doc_id is not null").join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
-    return named.dropDuplicates(["doc_id"]).unionByName(docs.filter("doc_id is null"))
+    groups = near_duplicate_groups(docs, threshold, width).filter("doc_id is not null")
+    doubtful = cut_lineage(groups.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("kept").alias("kept"))
+                           .filter("rows > 1 or not kept").select(F.col("doc_id").alias("_doubtful"), "kept"))
+    hashes = key_hashes(F.col("_doubtful"))
+    bits = encode(doubtful.select(*hashes), doubtful.count())
+    caught = F.col("doc_id").isNotNull() & held(bits, 0, *key_hashes(F.col("doc_id").cast("long")))
+    gone = doubtful.filter("not kept").select("_doubtful")
+    looked_at = (docs.filter(caught).join(gone, F.col("doc_id") == F.col("_doubtful"), "left_anti")
+                 .dropDuplicates(["doc_id"]))
+    return docs.filter(~caught).unionByName(looked_at)
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

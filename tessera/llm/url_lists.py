@@ -9,7 +9,6 @@ urls are judged where they lie, without a join.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -20,10 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from ..session import cut_lineage
-from .shingles import mix
+from .bloom import encode, hash_values, held, holds, key_hashes
 
-#: Hash functions of a filter; each error has a chance of 2**-PROBES.
-PROBES = 8
 #: Listed keys in one cascade at most; longer lists are split into several cascades by hash.
 CASCADE_KEYS = 20_000_000
 
@@ -52,67 +49,30 @@ def longest_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
-def _positions(a: np.ndarray, b: np.ndarray, level: int, bits: int) -> np.ndarray:
-    """One row of bit positions for each hash function."""
-    seed = np.uint64((level + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    first, step = mix(a ^ seed), mix(b + seed) | np.uint64(1)
-    return (first + np.arange(PROBES, dtype=np.uint64)[:, None] * step) % np.uint64(bits)
-
-
 @dataclass
 class Cascade:
     """Bit arrays by level; the first, third and so on encode listed keys."""
 
     levels: list[np.ndarray] = field(default_factory=list)
 
-    def holds(self, level: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        """Whether one level's filter takes each key for one of its own."""
-        bits = self.levels[level]
-        at = _positions(a, b, level, len(bits) * 8)
-        return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).all(axis=0)
-
     def lists(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether each key is listed: decided by the first level that does not hold it."""
         answer, open_ = np.full(len(a), len(self.levels) % 2 == 1), np.arange(len(a))
         for level in range(len(self.levels)):
-            held = self.holds(level, a[open_], b[open_])
-            answer[open_[~held]] = level % 2 == 1
-            open_ = open_[held]
+            kept = holds(self.levels[level], level, a[open_], b[open_])
+            answer[open_[~kept]] = level % 2 == 1
+            open_ = open_[kept]
         return answer
 
 
-def _hashes(column: pa.Array) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)
-
-
-def _encode(keys: DataFrame, level: int, count: int) -> np.ndarray:
-    """Bit array over all ``keys``: partial arrays are merged word by word in Spark."""
-    words = max(1, math.ceil(count * PROBES * 1.45 / 64))
-
-    def set_bits(batches):
-        for batch in batches:
-            at = np.unique(_positions(_hashes(batch.column("a")), _hashes(batch.column("b")), level, words * 64))
-            word, first = np.unique(at >> np.uint64(6), return_index=True)
-            value = np.bitwise_or.reduceat(np.uint64(1) << (at & np.uint64(63)), first) if len(at) else at
-            yield pa.RecordBatch.from_arrays([pa.array(word.astype(np.int64)), pa.array(value.view(np.int64))],
-                                             names=["word", "value"])
-
-    found = (keys.select("a", "b").mapInArrow(set_bits, "word long, value long")
-             .groupBy("word").agg(F.bit_or("value").alias("value")).toArrow())
-    bits = np.zeros(words, dtype="<u8")
-    bits[found.column("word").to_numpy()] = found.column("value").to_numpy().view(np.uint64)
-    return bits.view(np.uint8)
-
-
 def build_cascade(keys: DataFrame) -> Cascade:
     """Cascade over distinct keys ``a, b`` (two hashes) with the mark ``listed``."""
     inside, outside = keys.filter("listed").select("a", "b"), keys.filter("not listed").select("a", "b")
     cascade, count = Cascade(), inside.count()
     while count:
         level = len(cascade.levels)
-        cascade.levels.append(_encode(inside, level, count))
-        test = F.arrow_udf(lambda a, b: pa.array(cascade.holds(level, _hashes(a), _hashes(b))), BooleanType())
-        wrong = cut_lineage(outside.filter(test("a", "b")))
+        cascade.levels.append(encode(inside, count, level, largest=2 * CASCADE_KEYS))
+        wrong = cut_lineage(outside.filter(held(cascade.levels[level], level, "a", "b")))
         inside, outside, count = wrong, inside, wrong.count()
     return cascade
 
@@ -123,17 +83,16 @@ def with_listed(pages: DataFrame, listed: DataFrame, key: Column, name: str = "l
 
     Null keys are never listed, repeated keys count once, and an empty list lists nothing.
     """
-    hashed = lambda k: (F.xxhash64(k).alias("a"), F.xxhash64(F.lit(1), k).alias("b"))
-    wanted = listed.filter("key is not null").select(*hashed(F.col("key")), F.lit(True).alias("listed"))
-    seen = pages.filter(key.isNotNull()).select(*hashed(key), F.lit(False).alias("listed"))
+    wanted = listed.filter("key is not null").select(*key_hashes(F.col("key")), F.lit(True).alias("listed"))
+    seen = pages.filter(key.isNotNull()).select(*key_hashes(key), F.lit(False).alias("listed"))
     keys = cut_lineage(wanted.union(seen).groupBy("a", "b").agg(F.max("listed").alias("listed")))
     parts = 1 + keys.filter("listed").count() // cascade_keys
     part = lambda b: F.pmod(b, F.lit(parts))
 
     def judged(k: int) -> DataFrame:
         cascade = build_cascade(keys.filter(part(F.col("b")) == k) if parts > 1 else keys)
-        test = F.arrow_udf(lambda a, b: pa.array(cascade.lists(_hashes(a), _hashes(b))), BooleanType())
-        a, b = hashed(key)
+        test = F.arrow_udf(lambda a, b: pa.array(cascade.lists(hash_values(a), hash_values(b))), BooleanType())
+        a, b = key_hashes(key)
         rows = pages.filter(part(b) == k) if parts > 1 else pages
         return rows.withColumn(name, F.coalesce(key.isNotNull() & test(a, b), F.lit(False)))
 

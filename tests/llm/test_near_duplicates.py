@@ -1,7 +1,7 @@
 import os
 import random
 
-from tessera.llm.near_duplicates import near_duplicate_groups
+from tessera.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from tessera.llm.shingles import shingle_hashes, word_hashes
 
 SCHEMA = "doc_id long, text string, size_a string, n int"
@@ -65,6 +65,16 @@ def test_a_row_without_an_id_is_kept(spark):
     assert [r.kept for r in out] == [True] * 3
 
 
+def test_one_document_of_each_group_stays(spark):
+    rows = [(5, "a b c", "x", 1), (4, "a b c", "y", 1), (4, "a b c", "y", 1), (None, "a b c", "x", 1), (None, "a b c", "x", 1),
+            (6, None, "x", 1), (7, None, "x", 1), (7, None, "x", 1)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    out = one_of_each_group(docs)
+    assert out.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.size_a) for r in out.collect()) == [(0, "x"), (0, "x"), (4, "y"), (6, "x"), (7, "x")]
+    assert one_of_each_group(docs.limit(0)).count() == 0
+
+
 def test_hashes_do_not_depend_on_where_a_long_text_is_cut():
     words = [f"word{i % 977}" for i in range(300_000)]
     whole = word_hashes(" ".join(words))
