@@ -10,15 +10,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType
 
 from ..session import cut_lineage
 from .batches import ROWS
 from .shingles import WIDTH, shingle_hashes
 
 FUNCTIONS = 128
-#: Hexadecimal digits that a fingerprint holds for each hash function.
-DIGITS = 4
+#: Bytes that a fingerprint holds for each hash function.
+BYTES = 2
 _BLOCK = 2048
 
 _rng = np.random.default_rng(8191)
@@ -35,28 +35,24 @@ def signature(text: str | None, width: int = WIDTH) -> np.ndarray:
     return least
 
 
-@F.arrow_udf(StringType())
+def _mark(text: str | None) -> bytes:
+    # A multiplication carries the differences to the bits that are kept.
+    return ((signature(text) * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype("<u2").tobytes()
+
+
+@F.arrow_udf(BinaryType())
 def _fingerprint(texts: pa.Array) -> pa.Array:
-    out = []
-    for start in range(0, len(texts), ROWS):
-        # A multiplication carries the differences to the low bits that are kept.
-        out += [((signature(t) * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(">u2").tobytes().hex()
-                for t in texts.slice(start, ROWS).to_pylist()]
-    return pa.array(out, pa.string())
+    return pa.array([_mark(t) for start in range(0, len(texts), ROWS) for t in texts.slice(start, ROWS).to_pylist()], pa.binary())
 
 
 @F.arrow_udf(DoubleType())
 def _likeness(a: pa.Array, b: pa.Array) -> pa.Array:
-    def equal(x: str | None, y: str | None) -> float | None:
-        if x is None or y is None:
-            return None
-        u, v = (np.frombuffer(bytes.fromhex(z), dtype=">u2") for z in (x, y))
-        return float((u == v).mean())
-    return pa.array([equal(x, y) for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
+    return pa.array([None if x is None or y is None else float((np.frombuffer(x, "<u2") == np.frombuffer(y, "<u2")).mean())
+                     for x, y in zip(a.to_pylist(), b.to_pylist())], pa.float64())
 
 
 def fingerprint(text: Column | str) -> Column:
-    """Fingerprint of a text column as hexadecimal digits; null counts as empty."""
+    """Fingerprint of a text column as binary; null counts as empty."""
     return _fingerprint(text)
 
 
@@ -75,10 +71,10 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, rows: int = 8) -
     are linked with nothing; rows that repeat an id count as one document.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
-    marked = texts.select("doc_id", fingerprint("text").alias("mark")).filter(F.col("mark") != signature_of_nothing())
-    size = rows * DIGITS
+    marked = texts.select("doc_id", fingerprint("text").alias("mark")).filter(F.col("mark") != F.lit(_mark(None)))
+    size = rows * BYTES
     bands = cut_lineage(marked.select("doc_id", F.posexplode(F.array(
-        *[F.substring("mark", 1 + at, size) for at in range(0, FUNCTIONS * DIGITS, size)])).alias("band", "key")))
+        *[F.substring("mark", 1 + at, size) for at in range(0, FUNCTIONS * BYTES, size)])).alias("band", "key")))
     first = bands.groupBy("band", "key").agg(F.min("doc_id").alias("like_id"))
     pairs = bands.join(first, ["band", "key"]).filter("doc_id <> like_id").select("doc_id", "like_id").distinct()
     wanted = pairs.select("doc_id").union(pairs.select("like_id")).distinct()
@@ -94,8 +90,3 @@ def similar_documents(docs: DataFrame, threshold: float = 0.75, rows: int = 8) -
 @F.arrow_udf(ArrayType(LongType()))
 def _shingle_set(texts: pa.Array) -> pa.Array:
     return pa.array([shingle_hashes(t).view(np.int64) for t in texts.to_pylist()], pa.list_(pa.int64()))
-
-
-def signature_of_nothing() -> str:
-    """The fingerprint of a text without words."""
-    return ((signature("") * np.uint32(0x9E3779B1)) >> np.uint32(16)).astype(">u2").tobytes().hex()
