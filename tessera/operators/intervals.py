@@ -12,15 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..grid import level_of
+
 FANOUT = 8
 RATIO = 8
-LEVELS = 16
-
-
-def _level(lo, hi, size):
-    opts = [F.when(F.floor(hi / (size * RATIO ** k)) - F.floor(lo / (size * RATIO ** k)) + 1 <= FANOUT, F.lit(k))
-            for k in range(LEVELS)]
-    return F.coalesce(*opts, F.lit(LEVELS - 1))
 
 
 def interval_pairs(a: DataFrame, b: DataFrame, key: str, size: float | None = None) -> DataFrame:
@@ -32,12 +27,11 @@ def interval_pairs(a: DataFrame, b: DataFrame, key: str, size: float | None = No
     if size is None:
         r = a.agg(F.percentile_approx(F.col("hi") - F.col("lo"), 0.5, 1000)).first()[0]
         size = max(float(r or 1.0), 1e-9) * 2
-    levels = sorted(x[0] for x in a.select(_level(F.col("lo"), F.col("hi"), size)).distinct().collect())
-    levels = sorted(set(levels) | {x[0] for x in b.select(_level(F.col("lo"), F.col("hi"), size)).distinct().collect()})
+    level = level_of(F.col("hi") - F.col("lo"), size, FANOUT, RATIO)
+    levels = sorted({x[0] for df in (a, b) for x in df.select(level).distinct().collect()})
 
     def explode(df, p):
-        lvl = _level(F.col("lo"), F.col("hi"), size)
-        df = df.withColumn("_lvl", lvl)
+        df = df.withColumn("_lvl", level)
         higher = F.filter(F.array(*[F.lit(k) for k in levels]), lambda k: k >= F.col("_lvl"))
         df = df.withColumn("_g", F.explode(higher))
         bsize = F.lit(size) * F.pow(F.lit(float(RATIO)), F.col("_g").cast("double"))

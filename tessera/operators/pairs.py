@@ -31,7 +31,8 @@ def _upper_bound(pos: DataFrame, n: int, x0, y0, x1, y1) -> float | None:
     cells_per_axis = max(1, int(math.sqrt(n / POINTS_PER_CELL)))
     size = span / cells_per_axis
     while True:
-        c = pos.withColumns({"_cx": F.floor(F.col("x") / size), "_cy": F.floor(F.col("y") / size)})
+        # Cells start at the least position, so a cell of twice the span holds them all.
+        c = pos.withColumns({"_cx": F.floor((F.col("x") - x0) / size), "_cy": F.floor((F.col("y") - y0) / size)})
         sizes = c.groupBy("_cx", "_cy").agg(F.count("*").alias("_n"))
         c = c.join(sizes, ["_cx", "_cy"]).withColumn(
             "_salt", F.pmod(F.xxhash64("x", "y"), F.greatest(F.lit(1), F.ceil(F.col("_n") / SALT_ROWS))))

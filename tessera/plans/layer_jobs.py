@@ -73,7 +73,13 @@ def _member_dim(t: F.Column) -> F.Column:
 
 def explode_parts(spark: SparkSession, tables_dir: str, dim: int | None = None) -> DataFrame:
     """One row per leaf member with kind, dimension, counts, closure and bounds."""
-    p = LY.shape_layer(spark, tables_dir).select("shape_id", F.posexplode("parts").alias("part", "p"))
+    # An empty point, line or polygon is its own only member; the layer stores no parts for it.
+    single = F.col("geom_type").isin("Point", "LineString", "Polygon") & (F.size("parts") == 0)
+    p = (LY.shape_layer(spark, tables_dir)
+         .withColumn("parts", F.when(single, F.array(F.struct(F.lit(0).alias("top"), F.col("geom_type").alias("type"),
+                                                              F.lit(None).alias("rings"))).cast(LY.PARTS)).otherwise(F.col("parts")))
+         .select("shape_id", F.posexplode("parts").alias("part", "p"))
+         .withColumn("p", F.col("p").withField("rings", F.coalesce("p.rings", F.array().cast(f"array<array<{LY.VERTEX}>>")))))
     v = F.flatten("p.rings")
     xs = F.filter(F.transform(v, lambda e: e["x"]), lambda x: ~F.isnan(x))
     ys = F.filter(F.transform(v, lambda e: e["y"]), lambda y: ~F.isnan(y))
@@ -156,18 +162,20 @@ def _ring_sums(layer: DataFrame) -> DataFrame:
 
 def measure_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Area (shells minus holes), length (all lines and rings) and shell winding."""
-    layer = LY.shape_layer(spark, tables_dir)
+    layer = LY.with_summary(LY.shape_layer(spark, tables_dir))
     rings = _ring_sums(layer)
     poly_area = F.when(F.col("dim") == 2, F.when(F.col("ring") == 0, F.abs("sarea")).otherwise(-F.abs(F.col("sarea"))))
     per = rings.groupBy("shape_id").agg(F.sum(F.coalesce(poly_area, F.lit(0.0))).alias("area"),
                                         F.sum("length").alias("length"),
                                         F.max(F.when((F.col("part") == 0) & (F.col("ring") == 0) & (F.col("dim") == 2),
                                                      F.col("sarea"))).alias("shell"))
-    out = layer.select("shape_id", "geom_type").join(per, "shape_id", "left")
-    ccw = F.when((F.col("geom_type") == "Polygon") & (F.col("shell") > 0), True).when(
-        (F.col("geom_type") == "Polygon") & (F.col("shell") < 0), False)
-    return out.select("shape_id", F.coalesce("area", F.lit(0.0)).alias("area"),
-                      F.coalesce("length", F.lit(0.0)).alias("length"), ccw.alias("shell_ccw"))
+    out = layer.select("shape_id", "geom_type", "finite", F.exists("parts", lambda p: p["type"] == "Polygon").alias("has_area"),
+                       F.exists("parts", lambda p: p["type"] != "Point").alias("has_length")).join(per, "shape_id", "left")
+    polygon = (F.col("geom_type") == "Polygon") & F.col("finite")
+    ccw = F.when(polygon & (F.col("shell") > 0), True).when(polygon & (F.col("shell") < 0), False)
+    # Points have neither measure, so their coordinates cannot spoil one.
+    value = lambda c: F.when(~F.col("finite") & F.col(f"has_{c}"), F.lit(float("nan"))).otherwise(F.coalesce(c, F.lit(0.0))).alias(c)
+    return out.select("shape_id", value("area"), value("length"), ccw.alias("shell_ccw"))
 
 
 def centroid(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,13 +306,18 @@ def window_filter(spark: SparkSession, tables_dir: str, window=FILTER_WINDOW) ->
     down = (F.col("y1") <= cy) & (cy < F.col("y0")) & (cross("x0", "y0", "x1", "y1", F.lit(cx), F.lit(cy)) > 0)
     ps = s.groupBy("shape_id").agg(F.max(seg_meets.cast("int")).alias("seg_meets"),
                                    F.max((seg_meets & ~on_edge).cast("int")).alias("seg_inner"))
+    # A covered polygon that is not flat reaches into the window's interior.
+    turn = F.sum((F.col("x0") - wx0) * (F.col("y1") - wy0) - (F.col("x1") - wx0) * (F.col("y0") - wy0))
+    full = (s.filter((F.col("dim") == 2) & (F.col("ring") == 0)).groupBy("shape_id", "part").agg(turn.alias("turn"))
+            .groupBy("shape_id").agg(F.max((F.col("turn") != 0).cast("int")).alias("full")))
     parity = (s.filter(F.col("dim") == 2).groupBy("shape_id", "part")
               .agg(F.sum((up | down).cast("int")).alias("k"))
               .groupBy("shape_id").agg(F.max((F.col("k") % 2 == 1).cast("int")).alias("holds_window")))
-    j = cand.select("shape_id").join(pv, "shape_id", "left").join(ps, "shape_id", "left").join(parity, "shape_id", "left")
+    j = cand.select("shape_id").join(pv, "shape_id", "left").join(ps, "shape_id", "left").join(parity, "shape_id", "left").join(full, "shape_id", "left")
     meets = (F.coalesce("any_in", F.lit(0)) + F.coalesce("seg_meets", F.lit(0)) + F.coalesce("holds_window", F.lit(0))) > 0
     covers = F.col("all_in") == 1
-    contains = covers & ((F.coalesce("pt_strict", F.lit(0)) == 1) | (F.coalesce("seg_inner", F.lit(0)) == 1))
+    contains = covers & ((F.coalesce("pt_strict", F.lit(0)) == 1) | (F.coalesce("seg_inner", F.lit(0)) == 1)
+                         | (F.coalesce("full", F.lit(0)) == 1))
     return j.filter(meets).select("shape_id", covers.alias("covers"), contains.alias("contains"))
 
 
@@ -393,7 +406,7 @@ def label_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = LY.vertices(layer)
     seg = LY.segments(layer)
     # Polygon members: spans of the mid-height line.
-    mid = (v.filter(F.col("type") == "Polygon").groupBy("shape_id", "part")
+    mid = (v.filter((F.col("type") == "Polygon") & (F.col("ring") == 0)).groupBy("shape_id", "part")
            .agg(((F.min("y") + F.max("y")) / 2).alias("ym")))
     s = seg.filter(F.col("dim") == 2).join(mid, ["shape_id", "part"])
     hit = (((F.col("y0") <= F.col("ym")) & (F.col("ym") < F.col("y1")))
@@ -407,6 +420,10 @@ def label_points(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.struct(((F.col("x") + F.col("nx")) / 2).alias("x"), F.col("ym").alias("y")),
         F.struct((F.col("x") - F.col("nx")).alias("neg_len"), F.col("part"))).alias("p"))
     poly = poly.select("shape_id", F.col("p.x").alias("x"), F.col("p.y").alias("y"))
+    # A flat polygon has no span; its first vertex labels it.
+    flat = (v.filter(F.col("type") == "Polygon").join(poly, "shape_id", "left_anti").groupBy("shape_id")
+            .agg(F.min_by(F.struct("x", "y"), F.struct("part", "ring", "pos")).alias("p")).select("shape_id", "p.x", "p.y"))
+    poly = poly.unionByName(flat)
     has_poly = layer.filter(F.exists("parts", lambda p: (p["type"] == "Polygon") & (F.size(p["rings"]) > 0)))
     # Line members: vertex nearest the length-weighted centroid, inner vertices preferred.
     ln = seg.filter(F.col("dim") == 1)

@@ -1,11 +1,10 @@
-"""Session-level helpers: checkpoint folder, lineage cuts, size-checked broadcast."""
+"""Session-level helpers: checkpoint folder and lineage cuts."""
 
 from __future__ import annotations
 
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -38,13 +37,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and return it with a short plan."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it; above ``max_rows`` it is shuffled.
-
-    Used for sides whose size is bounded by contract (such as a fixed set of
-    districts) so that the bound is checked rather than assumed.
-    """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df

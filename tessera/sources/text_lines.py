@@ -51,7 +51,7 @@ def _checked_fields(lines: DataFrame, n_fields: int) -> DataFrame:
     ``reason`` is null for a valid line, else one of ``blank``,
     ``field_count``, ``not_a_number`` or ``not_finite``, tested in that order.
     """
-    body = F.regexp_replace(F.col("line"), ",+$", "")
+    body = F.regexp_replace(F.col("line"), r",+\z", "")
     fields = F.transform(F.split(body, ",", -1), lambda s: F.regexp_replace(s, EDGE_BLANKS, ""))
     df = lines.withColumn("fields", fields)
     is_number = F.forall("fields", lambda s: s.rlike(DECIMAL_PATTERN))

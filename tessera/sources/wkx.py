@@ -41,6 +41,8 @@ def _tokens(text: str) -> list[str]:
             raise ParseError("unexpected character")
         out.append(m.group(1))
         pos = m.end()
+        if m.group(1) not in "()," and pos < len(text) and not (text[pos].isspace() or text[pos] in "(),"):
+            raise ParseError("no separator")
         while pos < len(text) and text[pos].isspace():
             pos += 1
     return out
@@ -49,6 +51,7 @@ def _tokens(text: str) -> list[str]:
 class _Reader:
     def __init__(self, tokens):
         self.t, self.i = tokens, 0
+        self.members = 0
 
     def peek(self):
         return self.t[self.i] if self.i < len(self.t) else None
@@ -141,6 +144,7 @@ def _read(r: _Reader, top: int, out: list) -> str:
     elif gtype == "Polygon":
         out.append((top, "Polygon", _polygon_rings(r)))
     else:
+        r.members = 0
         if r.is_empty():
             return gtype
         r.take("(")
@@ -171,13 +175,15 @@ def _read(r: _Reader, top: int, out: list) -> str:
                 continue
             r.take(")")
             break
+        # Set last by the outermost shape, which so counts members that are empty too.
+        r.members = k
     return gtype
 
 
-def _top_count(gtype: str, parts) -> int:
+def _top_count(gtype: str, parts, members: int) -> int:
     if gtype in ("Point", "LineString", "Polygon"):
         return 0 if not parts or not parts[0][2] else 1
-    return (max(p[0] for p in parts) + 1) if parts else 0
+    return members
 
 
 def parse_wkt(text: str):
@@ -190,7 +196,7 @@ def parse_wkt(text: str):
     if gtype in ("Point", "LineString", "Polygon") and parts and not parts[0][2]:
         parts = []
     has_z = any(v[2] is not None for _, _, rings in parts for ring in rings for v in ring)
-    return gtype, None, has_z, _top_count(gtype, parts), parts
+    return gtype, None, has_z, _top_count(gtype, parts, r.members), parts
 
 
 def parse_wkb(data: bytes):
@@ -198,9 +204,10 @@ def parse_wkb(data: bytes):
     buf = memoryview(bytes(data))
     pos = 0
     srid_found = [None]
+    members = 0
 
     def read_geom(top, out, depth=0):
-        nonlocal pos
+        nonlocal pos, members
         if pos + 5 > len(buf):
             raise ParseError("truncated")
         order = "<" if buf[pos] == 1 else ">"
@@ -254,12 +261,14 @@ def parse_wkb(data: bytes):
                 _check_ring(ring)
             out.append((top, "Polygon", rings if rings and rings[0] else []))
         else:
-            for k in range(count()):
+            n = count()
+            for k in range(n):
                 inner: list = []
                 sub = read_geom(k, inner, depth + 1)
                 if base != 7 and sub != TYPES[base - 4]:
                     raise ParseError("wrong member type")
                 out.extend((k, t, rg) for _, t, rg in inner)
+            members = n
         return gtype
 
     parts: list = []
@@ -272,7 +281,7 @@ def parse_wkb(data: bytes):
     if gtype in ("Point", "LineString", "Polygon") and parts and not parts[0][2]:
         parts = []
     has_z = any(v[2] is not None for _, _, rings in parts for ring in rings for v in ring)
-    return gtype, srid_found[0], has_z, _top_count(gtype, parts), parts
+    return gtype, srid_found[0], has_z, _top_count(gtype, parts, members), parts
 
 
 def format_number(v: float) -> str:

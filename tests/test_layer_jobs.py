@@ -174,3 +174,55 @@ def test_simplify_preserving_topology(spark, folder):
     for (sid, part, ring), pos in rings.items():
         assert len(pos) >= 2
     assert len(rings[(1, 0, 1)]) == 5 and len(rings[(3, 0, 0)]) == 2
+
+
+# Made-up shapes at the limits of what the import takes and of what each check reports.
+LIMITS = {
+    1: "POINT (1-2)", 2: "POINT (1.5.2 3)", 3: "GEOMETRYCOLLECTION (POINT (1 1), MULTIPOINT EMPTY)", 4: "POINT EMPTY",
+    5: "LINESTRING (0 0, Infinity 0)", 6: "POLYGON ((0 0, NaN 5, 5 5, 0 0))",
+    7: "POLYGON ((45000 48000, 52000 48000, 52000 55000, 45000 55000, 45000 48000))",
+    8: "POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0), (2 90, 4 90, 4 94, 2 94, 2 90))", 9: "POLYGON ((0 0, 5 0, 9 0, 0 0))",
+    10: "MULTIPOLYGON (((0 0, 10 0, 10 10, 0 10, 0 0)), ((5 5, 15 5, 15 15, 5 15, 5 5)))",
+    11: "GEOMETRYCOLLECTION (POLYGON ((0 0, 10 0, 10 10, 0 10, 0 0)), POLYGON ((2 2, 4 2, 4 4, 2 4, 2 2)))",
+    12: "MULTIPOLYGON (((0 0, 10 0, 10 10, 0 10, 0 0)), ((2 2, 4 2, 4 4, 2 4, 2 2)))",
+    13: "MULTIPOLYGON (((0 0, 10 0, 10 10, 0 10, 0 0)), ((0 0, 0 10, 10 10, 10 0, 0 0)))",
+    14: "MULTIPOLYGON (((0 0, 10 0, 10 10, 0 10, 0 0)), ((10 10, 15 10, 15 15, 10 15, 10 10)))",
+}
+
+
+@pytest.fixture(scope="module")
+def limits(spark):
+    d = tempfile.mkdtemp(prefix="limits-")
+    rows = [(i, "mixed", 0, t, None) for i, t in LIMITS.items()]
+    spark.createDataFrame(rows, "shape_id bigint, layer string, srid int, wkt string, wkb binary").write.parquet(
+        os.path.join(d, "shapes.parquet"))
+    return d
+
+
+def test_numbers_need_a_separator_and_empty_members_count(spark, limits):
+    got = _by_id(J.import_layer(spark, limits))
+    assert set(LIMITS) - set(got) == {1, 2} and got[3].num_parts == 2 and got[4].num_parts == 0
+    parts = [r for r in J.explode_parts(spark, limits).collect() if r.shape_id == 4]
+    assert [(r.part, r.member_type, r.is_empty, r.num_points, r.xmin) for r in parts] == [(0, "Point", True, 0, None)]
+
+
+def test_measures_of_coordinates_that_are_not_finite(spark, limits):
+    got = _by_id(J.measure_layer(spark, limits))
+    assert got[5].area == 0 and math.isnan(got[5].length)
+    assert math.isnan(got[6].area) and got[6].shell_ccw is None and got[8].shell_ccw
+
+
+def test_a_polygon_equal_to_the_window_is_contained(spark, limits):
+    got = _by_id(J.window_filter(spark, limits))
+    assert set(got) == {7} and got[7].covers and got[7].contains
+
+
+def test_every_shape_gets_a_label(spark, limits):
+    got = J.label_points(spark, limits).collect()
+    assert sorted(r.shape_id for r in got) == [3, *range(7, 15)]
+    assert (_by_id(J.label_points(spark, limits))[8].y) == 5
+
+
+def test_members_are_checked_against_each_other(spark, limits):
+    codes = {r.shape_id: r.code for r in Q.audit_validity(spark, limits).collect()}
+    assert codes == {5: 10, 6: 10, 8: 2, 9: 5, 10: 5, 12: 7, 13: 8}
