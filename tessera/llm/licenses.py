@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from .batches import ROWS
 
 LIKENESS = 0.6
@@ -97,9 +98,10 @@ def file_licenses(files: DataFrame, notices: list[tuple[str, str]] | None = None
 
     name = F.regexp_extract("path", r"([^/]*)$", 1)
     folder = F.regexp_replace("path", r"/?[^/]*$", "")
-    own = (files.select("path", folder.alias("folder"), name.rlike(LICENSE_FILE).alias("is_license"),
+    # Read three times below, so the texts are matched once and only the short result is kept.
+    own = cut_lineage(files.select("path", folder.alias("folder"), name.rlike(LICENSE_FILE).alias("is_license"),
                         match("text", name.rlike(LICENSE_FILE)).alias("found"))
-           .select("path", "folder", "is_license", "found.*"))
+                      .select("path", "folder", "is_license", "found.*"))
     given = (own.filter("is_license and license is not null").groupBy("folder")
              .agg(F.min_by(F.struct("license", "score", F.col("path").alias("source")),
                            F.struct(-F.col("score"), "path")).alias("given")))
