@@ -47,28 +47,33 @@ def _area(poly):
     return abs(sum(poly[i][0] * poly[(i + 1) % n][1] - poly[(i + 1) % n][0] * poly[i][1] for i in range(n))) / 2
 
 
-def clipped_area(rings, xmin, ymin, xmax, ymax) -> float:
-    """Area of a polygon (shell, then holes) inside a closed rectangle.
+def _meets_interior(ax, ay, bx, by, xmin, ymin, xmax, ymax) -> bool:
+    """Whether a segment has a point inside the open rectangle, by signs alone."""
+    if max(ax, bx) <= xmin or min(ax, bx) >= xmax or max(ay, by) <= ymin or min(ay, by) >= ymax:
+        return False
+    sides = {_orient(ax, ay, bx, by, x, y) for x in (xmin, xmax) for y in (ymin, ymax)}
+    return 1 in sides and -1 in sides
+
 
-    The clip interpolates crossing points, so a rectangle lying wholly inside
-    the polygon can come out a few ulps off its own area; such a result is
-    snapped to the rectangle's area, and a result within the same rounding
-    of zero to 0.
+def clip_rectangle(rings, xmin, ymin, xmax, ymax) -> tuple[bool, float]:
+    """Whether a polygon and a rectangle share interior points, and the area they share.
+
+    A rectangle whose interior no edge of the polygon enters lies wholly inside or
+    outside, and its area is exact.  Otherwise the area is that of the clipped rings.
     """
+    own = (xmax - xmin) * (ymax - ymin)
+    if not any(_meets_interior(*p, *q, xmin, ymin, xmax, ymax) for ring in rings for p, q in zip(ring, ring[1:])):
+        inside = locate(rings, (xmin + xmax) / 2, (ymin + ymax) / 2) == 2
+        return inside, own if inside else 0.0
     # Work relative to the rectangle's corner so the shoelace sums stay small.
-    w, h = xmax - xmin, ymax - ymin
-    total = 0.0
-    for k, ring in enumerate(rings):
-        local = [(x - xmin, y - ymin) for x, y in ring]
-        a = _area(_clip_ring(local, 0.0, 0.0, w, h))
-        total += a if k == 0 else -a
-    own = w * h
-    tol = 1e-9 * own
-    if abs(total - own) <= tol:
-        return own
-    if total <= tol:
-        return 0.0
-    return min(total, own)
+    areas = [_area(_clip_ring([(x - xmin, y - ymin) for x, y in ring], 0.0, 0.0, xmax - xmin, ymax - ymin))
+             for ring in rings]
+    return True, areas[0] - sum(areas[1:])
+
+
+def clipped_area(rings, xmin, ymin, xmax, ymax) -> float:
+    """Area of a polygon (shell, then holes) inside a rectangle."""
+    return clip_rectangle(rings, xmin, ymin, xmax, ymax)[1]
 
 
 def _orient(ax, ay, bx, by, px, py):

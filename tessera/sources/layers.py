@@ -5,6 +5,7 @@ Arrow batch at a time, see :mod:`tessera.sources.wkx`) into a typed layer:
 
     shape_id, layer, geom_type, srid, has_z, num_parts,
     parts: array<struct<top:int, type:string, rings:array<array<struct<x,y,z>>>>>,
+    nesting: string (JSON of the types and members, which only the export reads),
     reject: string (null when the row parsed)
 
 Everything downstream (vertex and segment tables, bounds, measures) is built
@@ -13,6 +14,8 @@ from ``parts`` with Spark's array functions and explodes.
 
 from __future__ import annotations
 
+import json
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +26,7 @@ from .tables import read_table
 VERTEX = "struct<x:double,y:double,z:double>"
 PARTS = f"array<struct<top:int,type:string,rings:array<array<{VERTEX}>>>>"
 LAYER_SCHEMA = (f"shape_id bigint, layer string, geom_type string, srid int, has_z boolean, "
-                f"num_parts int, parts {PARTS}, reject string")
+                f"num_parts int, parts {PARTS}, nesting string, reject string")
 
 _VERTEX_T = pa.struct([("x", pa.float64()), ("y", pa.float64()), ("z", pa.float64())])
 _PARTS_T = pa.list_(pa.struct([("top", pa.int32()), ("type", pa.string()),
@@ -33,7 +36,7 @@ _PARTS_T = pa.list_(pa.struct([("top", pa.int32()), ("type", pa.string()),
 def _parse_batches(batches):
     for b in batches:
         d = b.to_pydict()
-        out = {k: [] for k in ("shape_id", "layer", "geom_type", "srid", "has_z", "num_parts", "parts", "reject")}
+        out = {k: [] for k in ("shape_id", "layer", "geom_type", "srid", "has_z", "num_parts", "parts", "nesting", "reject")}
         for sid, layer, srid, wkt, wkb in zip(d["shape_id"], d["layer"], d["srid"], d["wkt"], d["wkb"]):
             g, reason = None, None
             try:
@@ -49,14 +52,15 @@ def _parse_batches(batches):
             out["layer"].append(layer)
             out["reject"].append(reason)
             if g is None:
-                for k in ("geom_type", "srid", "has_z", "num_parts", "parts"):
+                for k in ("geom_type", "srid", "has_z", "num_parts", "parts", "nesting"):
                     out[k].append(None)
                 continue
-            gtype, esrid, has_z, nparts, parts = g
+            gtype, esrid, has_z, nparts, parts, nesting = g
             out["geom_type"].append(gtype)
             out["srid"].append(esrid if esrid is not None else (srid if srid is not None else 0))
             out["has_z"].append(has_z)
             out["num_parts"].append(nparts)
+            out["nesting"].append(json.dumps(nesting))
             out["parts"].append([{"top": t, "type": ty, "rings": [[{"x": v[0], "y": v[1], "z": v[2]} for v in r]
                                                                     for r in rings]}
                                  for t, ty, rings in parts])
@@ -64,7 +68,8 @@ def _parse_batches(batches):
             pa.array(out["shape_id"], pa.int64()), pa.array(out["layer"], pa.string()),
             pa.array(out["geom_type"], pa.string()), pa.array(out["srid"], pa.int32()),
             pa.array(out["has_z"], pa.bool_()), pa.array(out["num_parts"], pa.int32()),
-            pa.array(out["parts"], _PARTS_T), pa.array(out["reject"], pa.string())],
+            pa.array(out["parts"], _PARTS_T), pa.array(out["nesting"], pa.string()),
+            pa.array(out["reject"], pa.string())],
             names=list(out))
 
 
@@ -140,15 +145,15 @@ def _export_batches(batches):
     for b in batches:
         d = b.to_pydict()
         wkts, hexes = [], []
-        for gtype, parts in zip(d["geom_type"], d["parts"]):
+        for nesting, parts in zip(map(json.loads, d["nesting"]), d["parts"]):
             leaves = [(p["top"], p["type"], [[(v["x"], v["y"], None) for v in r] for r in p["rings"]]) for p in parts]
-            wkts.append(wkx.to_wkt(gtype, leaves))
-            hexes.append(wkx.to_wkb(gtype, leaves).hex().upper())
+            wkts.append(wkx.to_wkt(nesting, leaves))
+            hexes.append(wkx.to_wkb(nesting, leaves).hex().upper())
         yield pa.RecordBatch.from_arrays([pa.array(d["shape_id"], pa.int64()), pa.array(wkts, pa.string()),
                                           pa.array(hexes, pa.string())], names=["shape_id", "wkt", "wkb_hex"])
 
 
 def export(layer: DataFrame) -> DataFrame:
     """Canonical WKT and big-endian 2-D WKB (hex) of every shape."""
-    return layer.select("shape_id", "geom_type", "parts").mapInArrow(
+    return layer.select("shape_id", "nesting", "parts").mapInArrow(
         _export_batches, "shape_id bigint, wkt string, wkb_hex string")

@@ -4,12 +4,15 @@ These are the small per-row helpers behind the bulk layer import and export
 in :mod:`tessera.sources.layers`, which run them inside Arrow-batched map
 functions on the executors.  A parsed shape is a plain tuple::
 
-    (geom_type, srid_or_None, has_z, num_parts, parts)
+    (geom_type, srid_or_None, has_z, num_parts, parts, nesting)
 
 where ``parts`` lists the leaf members depth-first as ``(top, type, rings)``:
 ``top`` is the index of the top-level member the leaf belongs to, ``type`` is
 Point, LineString or Polygon, and ``rings`` is a list of vertex lists (one for
 points and lines, shell first for polygons; empty for an empty member).
+``nesting`` is ``[type, members]``, where ``members`` lists the nestings of a
+collection's members and counts those of a multi-shape; each leaf of it takes
+the next entry of ``parts``.
 Vertices are ``(x, y, z)`` with ``z`` None when absent.
 """
 
@@ -18,6 +21,7 @@ from __future__ import annotations
 import math
 import re
 import struct
+from itertools import islice
 
 import numpy as np
 
@@ -51,7 +55,6 @@ def _tokens(text: str) -> list[str]:
 class _Reader:
     def __init__(self, tokens):
         self.t, self.i = tokens, 0
-        self.members = 0
 
     def peek(self):
         return self.t[self.i] if self.i < len(self.t) else None
@@ -125,7 +128,9 @@ def _polygon_rings(r: _Reader):
     return rings
 
 
-def _read(r: _Reader, top: int, out: list) -> str:
+def _read(r: _Reader, top: int, out: list) -> list:
+    """Append the leaves of the next shape to ``out`` and return its nesting."""
+    members = 1
     kw = r.take().upper()
     gtype = _KEYWORDS.get(kw)
     if gtype is None:
@@ -144,9 +149,9 @@ def _read(r: _Reader, top: int, out: list) -> str:
     elif gtype == "Polygon":
         out.append((top, "Polygon", _polygon_rings(r)))
     else:
-        r.members = 0
+        nested = []
         if r.is_empty():
-            return gtype
+            return [gtype, nested if gtype == "GeometryCollection" else 0]
         r.take("(")
         k = 0
         while True:
@@ -167,7 +172,7 @@ def _read(r: _Reader, top: int, out: list) -> str:
                 out.append((k, "Polygon", _polygon_rings(r)))
             else:
                 inner = []
-                _read(r, k, inner)
+                nested.append(_read(r, k, inner))
                 out.extend((k, t, rg) for _, t, rg in inner)
             k += 1
             if r.peek() == ",":
@@ -175,28 +180,26 @@ def _read(r: _Reader, top: int, out: list) -> str:
                 continue
             r.take(")")
             break
-        # Set last by the outermost shape, which so counts members that are empty too.
-        r.members = k
-    return gtype
+        members = nested if gtype == "GeometryCollection" else k
+    return [gtype, members]
 
 
-def _top_count(gtype: str, parts, members: int) -> int:
-    if gtype in ("Point", "LineString", "Polygon"):
-        return 0 if not parts or not parts[0][2] else 1
-    return members
+def _parsed(srid, parts, nesting):
+    gtype, members = nesting
+    if gtype in ("Point", "LineString", "Polygon") and not parts[0][2]:
+        parts, members = [], 0
+    has_z = any(v[2] is not None for _, _, rings in parts for ring in rings for v in ring)
+    return gtype, srid, has_z, members if isinstance(members, int) else len(members), parts, nesting
 
 
 def parse_wkt(text: str):
     """Parse well-known text; raises ParseError when it does not parse completely."""
     r = _Reader(_tokens(text))
     parts: list = []
-    gtype = _read(r, 0, parts)
+    nesting = _read(r, 0, parts)
     if r.peek() is not None:
         raise ParseError("trailing text")
-    if gtype in ("Point", "LineString", "Polygon") and parts and not parts[0][2]:
-        parts = []
-    has_z = any(v[2] is not None for _, _, rings in parts for ring in rings for v in ring)
-    return gtype, None, has_z, _top_count(gtype, parts, r.members), parts
+    return _parsed(None, parts, nesting)
 
 
 def parse_wkb(data: bytes):
@@ -204,10 +207,9 @@ def parse_wkb(data: bytes):
     buf = memoryview(bytes(data))
     pos = 0
     srid_found = [None]
-    members = 0
 
     def read_geom(top, out, depth=0):
-        nonlocal pos, members
+        nonlocal pos
         if pos + 5 > len(buf):
             raise ParseError("truncated")
         order = "<" if buf[pos] == 1 else ">"
@@ -246,7 +248,7 @@ def parse_wkb(data: bytes):
                 raise ParseError("bad count")
             return n
 
-        gtype = TYPES[base - 1]
+        gtype, members = TYPES[base - 1], 1
         if base == 1:
             p = point()
             empty = math.isnan(p[0]) and math.isnan(p[1])
@@ -261,27 +263,25 @@ def parse_wkb(data: bytes):
                 _check_ring(ring)
             out.append((top, "Polygon", rings if rings and rings[0] else []))
         else:
-            n = count()
+            n, nested = count(), []
             for k in range(n):
                 inner: list = []
                 sub = read_geom(k, inner, depth + 1)
-                if base != 7 and sub != TYPES[base - 4]:
+                if base != 7 and sub[0] != TYPES[base - 4]:
                     raise ParseError("wrong member type")
+                nested.append(sub)
                 out.extend((k, t, rg) for _, t, rg in inner)
-            members = n
-        return gtype
+            members = nested if base == 7 else n
+        return [gtype, members]
 
     parts: list = []
     try:
-        gtype = read_geom(0, parts)
+        nesting = read_geom(0, parts)
     except struct.error as exc:
         raise ParseError("truncated") from exc
     if pos != len(buf):
         raise ParseError("trailing bytes")
-    if gtype in ("Point", "LineString", "Polygon") and parts and not parts[0][2]:
-        parts = []
-    has_z = any(v[2] is not None for _, _, rings in parts for ring in rings for v in ring)
-    return gtype, srid_found[0], has_z, _top_count(gtype, parts, members), parts
+    return _parsed(srid_found[0], parts, nesting)
 
 
 def format_number(v: float) -> str:
@@ -308,56 +308,44 @@ def _member_text(gtype: str, rings) -> str:
     return _coords_text(rings[0])
 
 
-def to_wkt(gtype: str, parts) -> str:
+def to_wkt(nesting, parts) -> str:
     """Canonical 2-D text: upper-case keyword, ', ' separators, members parenthesised."""
-    kw = gtype.upper()
-    if gtype in ("Point", "LineString", "Polygon"):
-        rings = parts[0][2] if parts else []
-        return f"{kw} {_member_text(gtype, rings)}"
-    if not parts:
-        return f"{kw} EMPTY"
-    tops: dict = {}
-    for top, t, rings in parts:
-        tops.setdefault(top, []).append((t, rings))
-    if gtype == "GeometryCollection":
-        members = []
-        for _, leaves in sorted(tops.items()):
-            if len(leaves) == 1:
-                t, rings = leaves[0]
-                members.append(f"{t.upper()} {_member_text(t, rings)}")
-            else:
-                members.append(to_wkt("GeometryCollection", [(i, t, r) for i, (t, r) in enumerate(leaves)]))
-        return f"{kw} (" + ", ".join(members) + ")"
-    members = [_member_text(t, rings) for _, leaves in sorted(tops.items()) for t, rings in leaves]
-    return f"{kw} (" + ", ".join(members) + ")"
+    leaves = iter(parts)
+
+    def text(gtype, members):
+        if gtype in ("Point", "LineString", "Polygon"):
+            _, _, rings = next(leaves, (0, gtype, []))
+            body = _member_text(gtype, rings)
+        elif not members:
+            body = "EMPTY"
+        elif gtype == "GeometryCollection":
+            body = "(" + ", ".join(text(*m) for m in members) + ")"
+        else:
+            body = "(" + ", ".join(_member_text(t, rings) for _, t, rings in islice(leaves, members)) + ")"
+        return f"{gtype.upper()} {body}"
+
+    return text(*nesting)
 
 
-def to_wkb(gtype: str, parts) -> bytes:
+def to_wkb(nesting, parts) -> bytes:
     """Big-endian 2-D WKB without SRID; an empty point is written with NaN coordinates."""
-    code = TYPES.index(gtype) + 1
+    leaves = iter(parts)
 
-    def pts_bytes(pts):
+    def vertices(pts):
         return struct.pack(">I", len(pts)) + b"".join(struct.pack(">dd", p[0], p[1]) for p in pts)
 
-    def single(t, rings):
-        c = TYPES.index(t) + 1
-        head = struct.pack(">bI", 0, c)
-        if t == "Point":
-            p = rings[0][0] if rings else (math.nan, math.nan)
-            return head + struct.pack(">dd", p[0], p[1])
-        if t == "LineString":
-            return head + pts_bytes(rings[0] if rings else [])
-        return head + struct.pack(">I", len(rings)) + b"".join(pts_bytes(r) for r in rings)
-
-    if gtype in ("Point", "LineString", "Polygon"):
-        return single(gtype, parts[0][2] if parts else [])
-    tops: dict = {}
-    for top, t, rings in parts:
-        tops.setdefault(top, []).append((t, rings))
-    body = []
-    for _, leaves in sorted(tops.items()):
-        if len(leaves) == 1:
-            body.append(single(*leaves[0]))
-        else:
-            body.append(to_wkb("GeometryCollection", [(i, t, r) for i, (t, r) in enumerate(leaves)]))
-    return struct.pack(">bII", 0, code, len(body)) + b"".join(body)
+    def binary(gtype, members):
+        head = struct.pack(">bI", 0, TYPES.index(gtype) + 1)
+        if gtype == "GeometryCollection":
+            return head + struct.pack(">I", len(members)) + b"".join(binary(*m) for m in members)
+        if gtype.startswith("Multi"):
+            return head + struct.pack(">I", members) + b"".join(binary(gtype[5:], 1) for _ in range(members))
+        _, _, rings = next(leaves, (0, gtype, []))
+        if gtype == "Point":
+            x, y = rings[0][0][:2] if rings else (math.nan, math.nan)
+            return head + struct.pack(">dd", x, y)
+        if gtype == "LineString":
+            return head + vertices(rings[0] if rings else [])
+        return head + struct.pack(">I", len(rings)) + b"".join(map(vertices, rings))
+
+    return binary(*nesting)

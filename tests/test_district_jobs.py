@@ -43,3 +43,12 @@ def test_clipped_area_and_lengths():
     assert PC.length_in_closed(-5, 5, 15, 5, WITH_HOLE) == pytest.approx(8.0)
     assert PC.length_in_closed(0, -5, 0, 20, SQUARE) == pytest.approx(10.0)
     assert PC.locate(WITH_HOLE, 5, 5) == 0 and PC.locate(WITH_HOLE, 4, 5) == 1 and PC.locate(WITH_HOLE, 1, 1) == 2
+
+
+def test_slivers_are_kept():
+    meets, area = PC.clip_rectangle(SQUARE, 10 - 1e-10, 0, 20, 10)
+    assert meets and 0 < area < 2e-9
+    assert PC.clip_rectangle(SQUARE, 0, 0, 10, 10) == (True, 100.0)
+    assert PC.clip_rectangle(WITH_HOLE, 4, 4, 6, 6) == (False, 0.0)
+    meets, area = PC.clip_rectangle(WITH_HOLE, 4, 4, 6, 6 + 1e-10)
+    assert meets and 0 < area < 1e-9

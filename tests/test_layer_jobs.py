@@ -9,6 +9,7 @@ import pytest
 
 from tessera.plans import layer_jobs as J
 from tessera.plans import quality_jobs as Q
+from tessera.sources import layers as LY
 from tessera.sources import wkx
 
 # Made-up shapes covering the text forms, WKB byte orders and defects the import must handle.
@@ -226,3 +227,31 @@ def test_every_shape_gets_a_label(spark, limits):
 def test_members_are_checked_against_each_other(spark, limits):
     codes = {r.shape_id: r.code for r in Q.audit_validity(spark, limits).collect()}
     assert codes == {5: 10, 6: 10, 8: 2, 9: 5, 10: 5, 12: 7, 13: 8}
+
+
+# Made-up polygons that differ in how their rings touch.
+TOUCHING = {
+    1: "POLYGON ((0 0, 2 2, 4 4, 4 0, 2 2, 0 4, 0 0))",
+    2: "POLYGON ((0 0, 2 2, 4 0, 4 4, 2 2, 0 4, 0 0))",
+    3: "POLYGON ((0 0, 0 4, 4 4, 4 0, 0 0), (0 2, 2 3, 4 2, 2 1, 0 2))",
+    4: "POLYGON ((0 0, 0 4, 4 4, 4 0, 0 0), (0 2, 2 3, 3 2, 2 1, 0 2))",
+    5: "POLYGON ((0 0, 0 4, 4 4, 4 0, 0 0), (0 2, 1 3, 2 2, 1 1, 0 2), (2 2, 3 3, 4 2, 3 1, 2 2))",
+    6: "POLYGON ((0 0, 0 4, 4 4, 4 0, 0 0), (0 2, 1 3, 2 2, 1 1, 0 2), (2 2, 3 3, 3 1, 2 2))",
+}
+
+
+def test_rings_that_cross_or_touch_at_vertices(spark):
+    rows = [(i, "mixed", 0, t, None) for i, t in TOUCHING.items()]
+    shapes = spark.createDataFrame(rows, "shape_id bigint, layer string, srid int, wkt string, wkb binary")
+    found = Q.first_defects(LY.accepted(LY.parse_shapes(shapes)))
+    assert {r.shape_id: r.code for r in found.collect()} == {1: 5, 2: 6, 3: 4, 5: 4}
+
+
+@pytest.mark.parametrize("text", [
+    "GEOMETRYCOLLECTION (POINT (3 3), GEOMETRYCOLLECTION (POINT (4 4)))",
+    "GEOMETRYCOLLECTION (MULTIPOINT ((1 1), EMPTY), MULTILINESTRING EMPTY, POLYGON EMPTY)",
+    "MULTIPOLYGON (((0 0, 0 1, 1 1, 0 0)), EMPTY)", "POINT EMPTY"])
+def test_nested_members_keep_their_type(text):
+    read = wkx.parse_wkt(text)
+    again = wkx.parse_wkb(wkx.to_wkb(read[5], read[4]))
+    assert wkx.to_wkt(read[5], read[4]) == text == wkx.to_wkt(again[5], again[4])
