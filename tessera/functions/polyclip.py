@@ -10,72 +10,6 @@ from __future__ import annotations
 import math
 
 
-def _clip_ring(pts, xmin, ymin, xmax, ymax):
-    """Sutherland-Hodgman clip of a closed ring (list of (x, y), closed) by a rectangle."""
-    poly = pts[:-1]
-    for edge in range(4):
-        if not poly:
-            break
-
-        def inside(p):
-            return (p[0] >= xmin, p[0] <= xmax, p[1] >= ymin, p[1] <= ymax)[edge]
-
-        def cut(p, q):
-            if edge < 2:
-                x = xmin if edge == 0 else xmax
-                t = (x - p[0]) / (q[0] - p[0])
-                return (x, p[1] + t * (q[1] - p[1]))
-            y = ymin if edge == 2 else ymax
-            t = (y - p[1]) / (q[1] - p[1])
-            return (p[0] + t * (q[0] - p[0]), y)
-
-        out = []
-        for i, cur in enumerate(poly):
-            prev = poly[i - 1]
-            if inside(cur):
-                if not inside(prev):
-                    out.append(cut(prev, cur))
-                out.append(cur)
-            elif inside(prev):
-                out.append(cut(prev, cur))
-        poly = out
-    return poly
-
-
-def _area(poly):
-    n = len(poly)
-    return abs(sum(poly[i][0] * poly[(i + 1) % n][1] - poly[(i + 1) % n][0] * poly[i][1] for i in range(n))) / 2
-
-
-def _meets_interior(ax, ay, bx, by, xmin, ymin, xmax, ymax) -> bool:
-    """Whether a segment has a point inside the open rectangle, by signs alone."""
-    if max(ax, bx) <= xmin or min(ax, bx) >= xmax or max(ay, by) <= ymin or min(ay, by) >= ymax:
-        return False
-    sides = {_orient(ax, ay, bx, by, x, y) for x in (xmin, xmax) for y in (ymin, ymax)}
-    return 1 in sides and -1 in sides
-
-
-def clip_rectangle(rings, xmin, ymin, xmax, ymax) -> tuple[bool, float]:
-    """Whether a polygon and a rectangle share interior points, and the area they share.
-
-    A rectangle whose interior no edge of the polygon enters lies wholly inside or
-    outside, and its area is exact.  Otherwise the area is that of the clipped rings.
-    """
-    own = (xmax - xmin) * (ymax - ymin)
-    if not any(_meets_interior(*p, *q, xmin, ymin, xmax, ymax) for ring in rings for p, q in zip(ring, ring[1:])):
-        inside = locate(rings, (xmin + xmax) / 2, (ymin + ymax) / 2) == 2
-        return inside, own if inside else 0.0
-    # Work relative to the rectangle's corner so the shoelace sums stay small.
-    areas = [_area(_clip_ring([(x - xmin, y - ymin) for x, y in ring], 0.0, 0.0, xmax - xmin, ymax - ymin))
-             for ring in rings]
-    return True, areas[0] - sum(areas[1:])
-
-
-def clipped_area(rings, xmin, ymin, xmax, ymax) -> float:
-    """Area of a polygon (shell, then holes) inside a rectangle."""
-    return clip_rectangle(rings, xmin, ymin, xmax, ymax)[1]
-
-
 def _orient(ax, ay, bx, by, px, py):
     v = (bx - ax) * (py - ay) - (by - ay) * (px - ax)
     return (v > 0) - (v < 0)
@@ -179,52 +113,3 @@ def relate_rectangle(rings, xmin, ymin, xmax, ymax) -> str:
         bb = "0" if touch else "F"
     f = lambda flag, d: d if flag else "F"
     return "".join([f(ii, "2"), f(ib, "1"), f(ie, "2"), f(bi, "1"), bb, f(be, "1"), f(ei, "2"), f(eb, "1"), "2"])
-
-
-def _oriented(rings, shell_ccw=True):
-    """Rings with the shell counter-clockwise and holes clockwise (or the reverse)."""
-    out = []
-    for k, ring in enumerate(rings):
-        a = sum(p[0] * q[1] - q[0] * p[1] for p, q in zip(ring, ring[1:]))
-        want_ccw = (k == 0) == shell_ccw
-        out.append(list(ring) if (a > 0) == want_ccw else list(ring)[::-1])
-    return out
-
-
-def _x_dy(x0, y0, x1, y1):
-    return (x0 + x1) / 2 * (y1 - y0)
-
-
-def intersection_area(rings_a, rings_b) -> float:
-    """Area of the intersection of two polygons (shell first, then holes), by Green's theorem.
-
-    The boundary of A inside B and the boundary of B inside A together bound
-    the intersection; a stretch both boundaries share counts once, and only
-    when both interiors lie on its same side.
-    """
-    a, b = _oriented(rings_a), _oriented(rings_b)
-    total = 0.0
-    for own, other, shared in ((a, b, True), (b, a, False)):
-        for ring in own:
-            for (x0, y0), (x1, y1) in zip(ring, ring[1:]):
-                length = math.hypot(x1 - x0, y1 - y0)
-                if length == 0:
-                    continue
-                ts = _cuts(x0, y0, x1, y1, other)
-                for s, t in zip(ts, ts[1:]):
-                    if t <= s:
-                        continue
-                    m = (s + t) / 2
-                    mx, my = x0 + (x1 - x0) * m, y0 + (y1 - y0) * m
-                    loc = locate(other, mx, my)
-                    if loc == 1:
-                        if not shared:
-                            continue
-                        # Step a little to the interior side (left of a counter-clockwise run).
-                        eps = 1e-7 * length
-                        loc = 2 if locate(other, mx - (y1 - y0) / length * eps, my + (x1 - x0) / length * eps) == 2 else 0
-                    if loc == 2:
-                        px0, py0 = x0 + (x1 - x0) * s, y0 + (y1 - y0) * s
-                        px1, py1 = x0 + (x1 - x0) * t, y0 + (y1 - y0) * t
-                        total += _x_dy(px0, py0, px1, py1)
-    return max(total, 0.0)

@@ -3,6 +3,7 @@
 import pytest
 
 from tessera.functions import polyclip as PC
+from tessera.operators.shared_areas import polygon_sides, rectangle_overlaps
 from tessera.plans import district_jobs as J
 from tessera.plans import district_sql as S
 
@@ -36,19 +37,50 @@ def test_relate_rectangle(rings, rect, matrix):
     assert PC.relate_rectangle(rings, *rect) == matrix
 
 
-def test_clipped_area_and_lengths():
-    assert PC.clipped_area(WITH_HOLE, 3, 3, 7, 7) == 12.0
-    assert PC.clipped_area(SQUARE, 2, 2, 3, 3) == 1.0
-    assert PC.clipped_area(SQUARE, 10, 0, 12, 5) == 0.0
+def _edges(spark, polygons):
+    return spark.createDataFrame(
+        [(i, k, *map(float, p), *map(float, q)) for i, rings in polygons.items() for k, ring in enumerate(rings)
+         for p, q in zip(ring, ring[1:])], "district_id long, ring int, x0 double, y0 double, x1 double, y1 double")
+
+
+def test_areas_that_rectangles_share(spark):
+    rects = [(3, 3, 7, 7), (2, 2, 3, 3), (10, 0, 12, 5), (10 - 1e-10, 0, 20, 10), (0, 0, 10, 10), (4, 4, 6, 6), (4, 4, 6, 6 + 1e-10)]
+    # The third polygon is a triangle whose ring runs the other way.
+    sides = polygon_sides(_edges(spark, {1: SQUARE, 2: WITH_HOLE, 3: [[(0, 0), (10, 0), (10, 10), (0, 0)]]}), "district_id")
+    boxes = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(rects)],
+                                  "id long, xmin double, ymin double, xmax double, ymax double")
+    got = {(r.id, r.district_id): r.area for r in rectangle_overlaps(boxes, sides, "id", "district_id").collect()}
+    slivers = {k: got.pop(k) for k in [(3, 1), (3, 2), (3, 3), (6, 2)]}
+    assert all(0 < a < 2e-9 for a in slivers.values())
+    assert got == pytest.approx({(0, 1): 16, (0, 2): 12, (0, 3): 8, (1, 1): 1, (1, 2): 1, (1, 3): 0.5, (4, 1): 100,
+                                 (4, 2): 96, (4, 3): 50, (5, 1): 4, (5, 3): 2, (6, 1): 4, (6, 3): 2})
+
+
+def test_area_that_a_region_shares(spark):
+    districts = {1: SQUARE, 2: WITH_HOLE, 3: [[(0, 0), (10, 0), (10, 10), (0, 0)]], 4: [[(10, 0), (10, 9), (19, 0), (10, 0)]]}
+    areas = spark.createDataFrame([(1, 100.0), (2, 96.0), (3, 50.0), (4, 40.5)], "district_id long, district_area double")
+
+    def shared(ring):
+        region = _edges(spark, {0: [ring]})
+        return {r.district_id: r.built_area for r in J.region_area_by_district(region, _edges(spark, districts), areas).collect()}
+
+    assert shared([(3, 3), (3, 7), (7, 7), (7, 3), (3, 3)]) == pytest.approx({1: 16, 2: 12, 3: 8})
+    assert shared([(5, 5), (5, 15), (15, 5), (5, 5)]) == pytest.approx({1: 25, 2: 24, 3: 12.5, 4: 8})
+    assert shared([(-9, -9), (-9, 99), (99, 99), (99, -9), (-9, -9)]) == pytest.approx({1: 100, 2: 96, 3: 50, 4: 40.5})
+
+
+def test_lots_are_shared_out_between_districts(spark):
+    folder = tables_dir("sf0.01")
+    lots = {r.parcel_id: r for r in J._lots(spark, folder, ["lots"]).collect()}
+    shares = {}
+    for r in J.parcel_district_overlay(spark, folder).collect():
+        assert r.area > 0
+        shares[r.parcel_id] = shares.get(r.parcel_id, 0) + r.share
+    within = [i for i, r in lots.items() if r.xmin >= 0 and r.ymin >= 0 and r.xmax <= 100000 and r.ymax <= 100000]
+    assert within and all(abs(shares[i] - 1) < 1e-9 for i in within)
+
+
+def test_lengths_and_locations():
     assert PC.length_in_closed(-5, 5, 15, 5, WITH_HOLE) == pytest.approx(8.0)
     assert PC.length_in_closed(0, -5, 0, 20, SQUARE) == pytest.approx(10.0)
     assert PC.locate(WITH_HOLE, 5, 5) == 0 and PC.locate(WITH_HOLE, 4, 5) == 1 and PC.locate(WITH_HOLE, 1, 1) == 2
-
-
-def test_slivers_are_kept():
-    meets, area = PC.clip_rectangle(SQUARE, 10 - 1e-10, 0, 20, 10)
-    assert meets and 0 < area < 2e-9
-    assert PC.clip_rectangle(SQUARE, 0, 0, 10, 10) == (True, 100.0)
-    assert PC.clip_rectangle(WITH_HOLE, 4, 4, 6, 6) == (False, 0.0)
-    meets, area = PC.clip_rectangle(WITH_HOLE, 4, 4, 6, 6 + 1e-10)
-    assert meets and 0 < area < 1e-9
