@@ -37,6 +37,14 @@ def road_components(vertices: DataFrame) -> DataFrame:
     return connected_components(nodes, edges).select(F.col("node").alias("road_id"), "component")
 
 
+def touching_lines(ends: DataFrame) -> DataFrame:
+    """``road_id, part, touching``: lines linked through shared ends have equal ``touching`` (the least line)."""
+    ends = ends.select("x", "y", F.struct("road_id", "part").alias("u"))
+    edges = ends.join(ends.groupBy("x", "y").agg(F.min("u").alias("v")), ["x", "y"])
+    return (connected_components(ends.select(F.col("u").alias("node")), edges)
+            .select("node.road_id", "node.part", F.col("component").alias("touching")))
+
+
 def line_arrays(vertices: DataFrame) -> DataFrame:
     """Each line's vertices as an ordered array of (x, y)."""
     pts = F.sort_array(F.collect_list(F.struct("pos", "x", "y")))

@@ -9,6 +9,8 @@ turns the overlap test into an equi-join on grid cells.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,3 +80,25 @@ def rectangle_rings(rects: DataFrame, keep) -> DataFrame:
     )
     return (rects.select(*keep, F.posexplode(ring).alias("pos", "v"))
             .select(*keep, F.col("pos").cast("int").alias("pos"), F.col("v.x").alias("x"), F.col("v.y").alias("y")))
+
+
+def inscribed_shapes(rects: DataFrame, key: str, steps: int = 100) -> DataFrame:
+    """``key, shape, pos, x, y`` of three shapes for each rectangle of positive extent.
+
+    ``ellipse`` is a closed ring of ``steps`` vertices, ``arc`` an open line of as many over
+    its first quarter, and ``rectangle`` the outline with each side in ``steps`` / 4 parts.
+    """
+    turns = {"ellipse": (F.col("pos") % steps) * (2 * math.pi / steps), "arc": F.col("pos") * (math.pi / 2 / (steps - 1))}
+    angle = F.when(F.col("shape") == "ellipse", turns["ellipse"]).otherwise(turns["arc"])
+    width, height = F.col("xmax") - F.col("xmin"), F.col("ymax") - F.col("ymin")
+    side, share = F.floor((F.col("pos") % steps) / (steps / 4)), (F.col("pos") % (steps // 4)) / (steps / 4)
+    outline_x = F.when(side == 0, F.col("xmin") + width * share).when(side == 1, F.col("xmax")).when(
+        side == 2, F.col("xmax") - width * share).otherwise(F.col("xmin"))
+    outline_y = F.when(side == 0, F.col("ymin")).when(side == 1, F.col("ymin") + height * share).when(
+        side == 2, F.col("ymax")).otherwise(F.col("ymax") - height * share)
+    straight = F.col("shape") == "rectangle"
+    return (rects.withColumn("shape", F.explode(F.array(*map(F.lit, ("ellipse", "arc", "rectangle")))))
+            .withColumn("pos", F.explode(F.sequence(F.lit(0), F.when(F.col("shape") == "arc", steps - 1).otherwise(steps))))
+            .select(key, "shape", "pos",
+                    F.when(straight, outline_x).otherwise((F.col("xmin") + F.col("xmax")) / 2 + width / 2 * F.cos(angle)).alias("x"),
+                    F.when(straight, outline_y).otherwise((F.col("ymin") + F.col("ymax")) / 2 + height / 2 * F.sin(angle)).alias("y")))

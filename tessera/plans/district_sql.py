@@ -50,3 +50,14 @@ SELECT l.district_id, CAST(s.ts AS DATE) AS day, count(DISTINCT s.sighting_id)::
        count(DISTINCT s.device_id)::BIGINT AS devices
 FROM located l JOIN s ON s.sighting_id = l.sighting_id
 WHERE l.location IS NOT NULL GROUP BY l.district_id, CAST(s.ts AS DATE)"""
+
+DISTRICT_VISITS_SQL = DISTRICT_EDGES_CTE + """,
+held AS (SELECT sighting_id, min(district_id) AS district_id FROM located WHERE location IS NOT NULL GROUP BY sighting_id),
+f AS (SELECT s.*, h.district_id FROM s LEFT JOIN held h ON h.sighting_id = s.sighting_id),
+g AS (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts, sighting_id)
+                - row_number() OVER (PARTITION BY device_id, district_id ORDER BY ts, sighting_id) AS island FROM f),
+v AS (SELECT device_id, district_id, min(ts) AS entered, max(ts) AS last_seen, count(*) AS fixes,
+             min((ts, sighting_id)) AS first_fix
+      FROM g WHERE district_id IS NOT NULL GROUP BY device_id, district_id, island)
+SELECT device_id, (row_number() OVER (PARTITION BY device_id ORDER BY first_fix) - 1)::INTEGER AS seq,
+       district_id, entered, last_seen, fixes FROM v"""

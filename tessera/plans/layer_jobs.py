@@ -224,15 +224,15 @@ def transform_layer(spark: SparkSession, tables_dir: str, coefficients=DEFAULT_A
     return affine(explode_vertices(spark, tables_dir), *coefficients)
 
 
-def map_layer(layer: DataFrame, vertex_fn) -> DataFrame:
-    """Apply ``vertex_fn`` (a function of a vertex struct Column returning one) to every vertex.
+def map_layer(layer: DataFrame, fn, each: str = "vertex") -> DataFrame:
+    """Apply ``fn``, a function of a Column, to every ``vertex``, ``ring`` or ``part`` and refresh the bounds.
 
-    The nested structure is kept, so ring, part and shape boundaries stay
-    where they were; bounds are refreshed by :func:`tessera.sources.layers.with_summary`.
+    It takes and returns a vertex struct, an array of vertices, or a part struct of ``top``,
+    ``type`` and ``rings``.  All other structure stays.
     """
-    mapped = F.transform("parts", lambda p: p.withField(
-        "rings", F.transform(p["rings"], lambda r: F.transform(r, vertex_fn))))
-    return LY.with_summary(layer.withColumn("parts", mapped).drop(
+    rings = fn if each == "ring" else lambda r: F.transform(r, fn)
+    parts = fn if each == "part" else lambda p: p.withField("rings", F.transform(p["rings"], rings))
+    return LY.with_summary(layer.withColumn("parts", F.transform("parts", parts)).drop(
         "num_points", "is_empty", "finite", "xmin", "ymin", "xmax", "ymax"))
 
 
@@ -245,6 +245,53 @@ def map_layer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("shape_id", "geom_type", "num_points", "xmin", "ymin", "xmax", "ymax")
 
 
+def _ring_area(ring) -> F.Column:
+    """Absolute shoelace area, measured from the first vertex so that far rings keep their digits."""
+    first, n = F.get(ring, F.lit(0)), F.greatest(F.size(ring) - 1, F.lit(0))
+    turn = lambda s: ((s["0"]["x"] - first["x"]) * (s["1"]["y"] - first["y"]) - (s["1"]["x"] - first["x"]) * (s["0"]["y"] - first["y"]))
+    return F.abs(F.aggregate(F.arrays_zip(F.slice(ring, F.lit(1), n), F.slice(ring, F.lit(2), n)), F.lit(0.0), lambda total, s: total + turn(s))) / 2
+
+
+def without_small_rings(layer: DataFrame, least_area: float) -> DataFrame:
+    """The layer without holes and polygons below an area; members left empty go too.
+
+    ``nesting`` is left out, since it no longer describes the parts.
+    """
+    def keep(part):
+        large = F.filter(part["rings"], lambda r: _ring_area(r) >= least_area)
+        shell = F.coalesce(_ring_area(F.get(part["rings"], F.lit(0))) >= least_area, F.lit(False))
+        return part.withField("rings", F.when(part["type"] != "Polygon", part["rings"]).when(shell, large).otherwise(F.slice(part["rings"], 1, 0)))
+
+    kept = map_layer(layer.drop("nesting"), keep, each="part")
+    kept = kept.withColumn("parts", F.filter("parts", lambda p: F.size(F.flatten(p["rings"])) > 0))
+    return kept.withColumn("num_parts", F.size(F.array_distinct(F.transform("parts", lambda p: p["top"]))))
+
+
+def drop_small_rings(spark: SparkSession, tables_dir: str, least_area: float = 50.0) -> DataFrame:
+    """Counts and bounds of every finite shape once holes and polygons below an area are gone."""
+    kept = without_small_rings(_layer(spark, tables_dir).filter("finite"), least_area)
+    rings = F.size(F.flatten(F.transform(F.filter("parts", lambda p: p["type"] == "Polygon"), lambda p: p["rings"])))
+    return kept.select("shape_id", "is_empty", "num_parts", rings.alias("num_rings"), "num_points", "xmin", "ymin", "xmax", "ymax")
+
+
+def line_boundaries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boundary points of each line shape under four rules on ``n``, how many line ends lie at a point.
+
+    ``mod2`` takes odd n, ``endpoint`` any, ``multivalent`` above one and ``monovalent`` one.
+    The ends of a single open line are its boundary under every rule.
+    """
+    lines = (_layer(spark, tables_dir).filter(F.col("finite") & F.col("geom_type").isin("LineString", "MultiLineString"))
+             .select("shape_id", "geom_type", F.explode("parts").alias("part")).select("shape_id", "geom_type", F.get("part.rings", F.lit(0)).alias("line"))
+             .filter(F.size("line") > 0))
+    ends = (lines.select("shape_id", "geom_type", F.explode(F.array(F.get("line", F.lit(0)), _last(F.col("line")))).alias("p"))
+            .groupBy("shape_id", "geom_type", no_negative_zero("p.x").alias("x"), no_negative_zero("p.y").alias("y")).agg(F.count("*").alias("n")))
+    n = F.col("n")
+    always = (F.col("geom_type") == "LineString") & (n == 1)
+    rules = {"mod2": n % 2 == 1, "endpoint": n > 0, "multivalent": n > 1, "monovalent": n == 1}
+    held = F.array_compact(F.array(*[F.when(always | on, F.lit(rule)) for rule, on in rules.items()]))
+    return ends.select("shape_id", F.explode(held).alias("rule"), "x", "y")
+
+
 def reduce_precision(spark: SparkSession, tables_dir: str, scale: float = 0.1) -> DataFrame:
     """Snap to a 1/scale grid (halves up), drop repeats and collapsed lines and rings."""
     layer = LY.with_summary(LY.shape_layer(spark, tables_dir)).filter(F.col("finite"))

@@ -96,3 +96,18 @@ SELECT w.line_id AS window_line_id, count(DISTINCT s.sighting_id)::BIGINT AS sig
        count(DISTINCT s.device_id)::BIGINT AS devices
 FROM w LEFT JOIN s ON s.x BETWEEN w.xmin AND w.xmax AND s.y BETWEEN w.ymin AND w.ymax
 GROUP BY w.line_id"""
+
+MAKE_SHAPES_SQL = """
+WITH p AS (
+  SELECT DISTINCT parcel_id, least(x1, x2) AS a, least(y1, y2) AS b, abs(x2 - x1) AS w, abs(y2 - y1) AS h FROM parcels
+  WHERE isfinite(x1) AND isfinite(y1) AND isfinite(x2) AND isfinite(y2) AND x1 <> x2 AND y1 <> y2
+),
+k AS (SELECT unnest(range(0, 101))::INTEGER AS pos)
+SELECT parcel_id, 'ellipse' AS shape, pos, a + w / 2 + w / 2 * cos(2 * pi() * (pos % 100) / 100) AS x,
+       b + h / 2 + h / 2 * sin(2 * pi() * (pos % 100) / 100) AS y FROM p, k
+UNION ALL
+SELECT parcel_id, 'arc', pos, a + w / 2 + w / 2 * cos(pi() / 2 * pos / 99), b + h / 2 + h / 2 * sin(pi() / 2 * pos / 99)
+FROM p, k WHERE pos < 100
+UNION ALL
+SELECT parcel_id, 'rectangle', pos, a + w * greatest(0, least(1, pos / 25, 3 - pos / 25)),
+       b + h * greatest(0, least(1, pos / 25 - 1, 4 - pos / 25)) FROM p, k"""

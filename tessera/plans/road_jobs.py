@@ -13,6 +13,7 @@ from ..operators import network as N
 from ..operators import routes as RT
 from ..operators.intervals import interval_pairs
 from ..operators.simplify import simplify_lines
+from ..operators.snap_rounding import snap_round
 from ..sources import lines as L
 from ..sources import tables as T
 
@@ -112,6 +113,17 @@ def extract_subroutes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seq.select("event_id", "part", (F.row_number().over(wp) - 1).cast("int").alias("pos"), "x", "y")
 
 
+def road_restrictions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of every road along which the same closures, works and speed zones apply."""
+    lengths = RT.route_lengths(_measured(spark, tables_dir)).select("road_id", "L")
+    ev = (_events(spark, tables_dir, STRETCH_KINDS).filter("measure is not null and measure_end is not null")
+          .join(lengths, "road_id"))
+    a, b = (RT.resolve_measure(F.col(c), F.col("L")) for c in ("measure", "measure_end"))
+    ev = ev.select("road_id", "kind", F.least(a, b).alias("lo"), F.greatest(a, b).alias("hi"))
+    found = RT.covered_stretches(ev, lengths, STRETCH_KINDS)
+    return found.withColumnsRenamed({"closure": "closures", "speed_zone": "speed_zones"})
+
+
 def interval_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of stretch events on one road whose closed measure ranges overlap or touch."""
     ev = (_events(spark, tables_dir, STRETCH_KINDS)
@@ -181,7 +193,11 @@ def merge_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sequence_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each component's lines form one trail: at most two odd-degree nodes."""
+    """Whether each component's lines form one trail that uses every line once.
+
+    They do when at most two nodes have an odd degree and all lines hang together through
+    shared ends.  The parts of one road belong to one component even where they do not touch.
+    """
     v = _vertices(spark, tables_dir)
     comp = N.road_components(v)
     ends = N.line_ends(v)
@@ -189,10 +205,10 @@ def sequence_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     node_comp = ends.join(comp, "road_id").select("x", "y", "component").distinct()
     odd = (node_comp.join(deg, ["x", "y"]).groupBy("component")
            .agg(F.sum(F.when(F.col("degree") % 2 == 1, 1).otherwise(0)).cast("bigint").alias("odd_nodes")))
-    lines = v.select("road_id", "part").distinct().join(comp, "road_id").groupBy("component").agg(
-        F.count("*").alias("lines"))
+    lines = N.touching_lines(ends).join(comp, "road_id").groupBy("component").agg(
+        F.count("*").alias("lines"), F.count_distinct("touching").alias("pieces"))
     return (lines.join(odd, "component")
-            .select("component", "lines", "odd_nodes", F.col("odd_nodes").isin(0, 2).alias("sequenceable")))
+            .select("component", "lines", "odd_nodes", (F.col("odd_nodes").isin(0, 2) & (F.col("pieces") == 1)).alias("sequenceable")))
 
 
 def simplify_roads(spark: SparkSession, tables_dir: str, tolerance: float = 5.0) -> DataFrame:
@@ -237,6 +253,11 @@ def nearest_road_per_sighting(spark: SparkSession, tables_dir: str, r: float = 3
             .select("sighting_id", "b.road_id", "b.distance", "b.measure"))
 
 
+def snap_round_roads(spark: SparkSession, tables_dir: str, grid: float = 1.0) -> DataFrame:
+    """The road network noded on a grid: edges that meet only at shared grid points, with the lines using each."""
+    return snap_round(_vertices(spark, tables_dir), ["road_id", "part"], grid)
+
+
 def node_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Road lines split wherever they meet each other or themselves."""
     from ..operators.noding import split_lines

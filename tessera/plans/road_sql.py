@@ -140,3 +140,22 @@ SELECT min({'road_id': road_id, 'part': part}).road_id AS road_id,
        count(*)::BIGINT AS copies,
        list({'road_id': road_id, 'part': part} ORDER BY road_id, part) AS members
 FROM k GROUP BY key"""
+
+ROAD_RESTRICTIONS_SQL = ROAD_VERTICES_CTE + """,
+len AS (SELECT road_id, max(m) AS l FROM rm GROUP BY road_id HAVING max(m) > 0),
+ev0 AS (
+  SELECT DISTINCT e.event_id, e.road_id, e.kind, l,
+         least(l, greatest(0.0, CASE WHEN measure < 0 THEN l + measure ELSE measure END)) AS a,
+         least(l, greatest(0.0, CASE WHEN measure_end < 0 THEN l + measure_end ELSE measure_end END)) AS b
+  FROM road_events e JOIN len ON e.road_id = len.road_id
+  WHERE e.kind IN ('closure', 'works', 'speed_zone') AND measure IS NOT NULL AND measure_end IS NOT NULL
+),
+ev AS (SELECT road_id, kind, least(a, b) AS lo, greatest(a, b) AS hi FROM ev0 WHERE a <> b),
+cut AS (SELECT road_id, 0.0::DOUBLE AS m FROM len UNION SELECT road_id, l FROM len
+        UNION SELECT road_id, lo FROM ev UNION SELECT road_id, hi FROM ev),
+st AS (SELECT road_id, m AS from_m, lead(m) OVER (PARTITION BY road_id ORDER BY m) AS to_m,
+              (row_number() OVER (PARTITION BY road_id ORDER BY m) - 1)::INTEGER AS seq FROM cut)
+SELECT s.road_id, s.seq, s.from_m, s.to_m, count(*) FILTER (e.kind = 'closure') AS closures,
+       count(*) FILTER (e.kind = 'works') AS works, count(*) FILTER (e.kind = 'speed_zone') AS speed_zones
+FROM st s LEFT JOIN ev e ON e.road_id = s.road_id AND e.lo <= s.from_m AND e.hi >= s.to_m
+WHERE s.to_m IS NOT NULL GROUP BY s.road_id, s.seq, s.from_m, s.to_m"""

@@ -11,8 +11,9 @@ from .compare import assert_same, tables_dir
 
 
 @pytest.mark.parametrize("job,sql", [(J.point_location_join, S.POINT_LOCATION_SQL),
-                                     (J.district_sighting_counts, S.DISTRICT_SIGHTING_COUNTS_SQL)],
-                         ids=["point_location_join", "district_sighting_counts"])
+                                     (J.district_sighting_counts, S.DISTRICT_SIGHTING_COUNTS_SQL),
+                                     (J.district_visits, S.DISTRICT_VISITS_SQL)],
+                         ids=["point_location_join", "district_sighting_counts", "district_visits"])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_against_sql(spark, job, sql, sf):
     folder = tables_dir(sf)

@@ -255,3 +255,47 @@ def test_nested_members_keep_their_type(text):
     read = wkx.parse_wkt(text)
     again = wkx.parse_wkb(wkx.to_wkb(read[5], read[4]))
     assert wkx.to_wkt(read[5], read[4]) == text == wkx.to_wkt(again[5], again[4])
+
+
+def _shapes_folder(spark, tmp_path, wkts):
+    rows = [(i, "mixed", 0, w, None) for i, w in enumerate(wkts)]
+    spark.createDataFrame(rows, "shape_id bigint, layer string, srid int, wkt string, wkb binary").write.parquet(str(tmp_path / "shapes.parquet"))
+    return str(tmp_path)
+
+
+def test_small_rings_are_dropped(spark, tmp_path):
+    # Areas: 400 with holes of 49 and 64; 49; 64.
+    big = "((0 0, 20 0, 20 20, 0 20, 0 0), (1 1, 8 1, 8 8, 1 8, 1 1), (10 10, 18 10, 18 18, 10 18, 10 10))"
+    small, fair = "((50 0, 57 0, 57 7, 50 7, 50 0))", "((90 0, 98 0, 98 8, 90 8, 90 0))"
+    folder = _shapes_folder(spark, tmp_path, [
+        f"POLYGON {big}", f"POLYGON {small}", f"MULTIPOLYGON ({big}, {small}, {fair})",
+        f"GEOMETRYCOLLECTION (POLYGON {small}, GEOMETRYCOLLECTION (MULTIPOLYGON ({small})), LINESTRING (0 0, 1 0), POINT EMPTY)",
+        "POINT (3 4)", "POLYGON EMPTY", "LINESTRING (0 0, NaN 1)"])
+    got = {r.shape_id: tuple(r)[1:7] for r in J.drop_small_rings(spark, folder).collect()}
+    assert got == {0: (False, 1, 2, 10, 0, 0), 1: (True, 0, 0, 0, None, None), 2: (False, 2, 3, 15, 0, 0),
+                   3: (False, 1, 0, 2, 0, 0), 4: (False, 1, 0, 1, 3, 4), 5: (True, 0, 0, 0, None, None)}
+    once = J.without_small_rings(LY.shape_layer(spark, folder), 50.0)
+    assert sorted(map(str, J.without_small_rings(once, 50.0).collect())) == sorted(map(str, once.collect()))
+
+
+def test_boundary_rules(spark, tmp_path):
+    folder = _shapes_folder(spark, tmp_path, [
+        "LINESTRING (0 0, 1 1)", "LINESTRING (0 0, 1 0, 1 1, 0 0)", "LINESTRING EMPTY",
+        "MULTILINESTRING ((0 0, 1 0), (1 0, 2 0), (1 0, 1 5), (2 0, 3 0))", "POINT (0 0)"])
+    got = {}
+    for r in J.line_boundaries(spark, folder).collect():
+        got.setdefault((r.shape_id, r.rule), set()).add((r.x, r.y))
+    rules = ("mod2", "endpoint", "multivalent", "monovalent")
+    assert got == {**{(0, rule): {(0, 0), (1, 1)} for rule in rules}, (1, "endpoint"): {(0, 0)}, (1, "multivalent"): {(0, 0)},
+                   (3, "mod2"): {(0, 0), (1, 0), (1, 5), (3, 0)}, (3, "endpoint"): {(0, 0), (1, 0), (2, 0), (1, 5), (3, 0)},
+                   (3, "multivalent"): {(1, 0), (2, 0)}, (3, "monovalent"): {(0, 0), (1, 5), (3, 0)}}
+
+
+def test_functions_of_vertices_rings_and_parts(spark, tmp_path):
+    from pyspark.sql import functions as F
+    layer = LY.shape_layer(spark, _shapes_folder(spark, tmp_path, ["LINESTRING (1 2, 3 4, 5 0)"]))
+    shifted = J.map_layer(layer, lambda v: v.withField("x", v["x"] + 10)).first()
+    assert (shifted.xmin, shifted.xmax, shifted.num_points) == (11, 15, 3)
+    cut = J.map_layer(layer, lambda r: F.slice(r, 1, 2), each="ring").first()
+    assert (cut.xmax, cut.ymin, cut.num_points) == (3, 2, 2)
+    assert J.map_layer(layer, lambda p: p.withField("type", F.lit("Point")), each="part").first().parts[0].type == "Point"

@@ -22,6 +22,7 @@ CASES = [
     (J.outside_all_windows, S.OUTSIDE_ALL_WINDOWS_SQL),
     (J.text_length_job, S.TEXT_LENGTH_SQL),
     (J.make_rectangles, S.MAKE_RECTANGLES_SQL),
+    (J.make_shapes, S.MAKE_SHAPES_SQL),
     (J.sightings_in_windows, S.SIGHTINGS_IN_WINDOWS_SQL),
 ]
 

@@ -1,11 +1,17 @@
 """Road jobs against brute-force SQL and small hand-built networks."""
 
+import itertools
+import math
+import random
+from fractions import Fraction
+
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.crossing import with_segment_meeting
 from tessera.operators import network as N
 from tessera.operators.simplify import douglas_peucker
+from tessera.operators.snap_rounding import snap_round
 from tessera.plans import road_jobs as J
 from tessera.plans import road_sql as S
 from tessera.sources import lines as L
@@ -22,6 +28,7 @@ CASES = [
     (J.distance_join, S.DISTANCE_JOIN_SQL),
     (J.nearest_road_per_sighting, S.NEAREST_ROAD_SQL),
     (J.dissolve_edges, S.DISSOLVE_EDGES_SQL),
+    (J.road_restrictions, S.ROAD_RESTRICTIONS_SQL),
 ]
 
 
@@ -81,3 +88,57 @@ def test_douglas_peucker():
     y = np.array([0, 0.1, -0.1, 5, 0], dtype=float)
     assert douglas_peucker(x, y, 1.0) == [0, 2, 3, 4]
     assert douglas_peucker(x, np.zeros(5), 0.0) == [0, 4]
+
+
+def _snapped_by_hand(lines):
+    """Snap rounding on a grid of 1 in exact fractions, every segment against every hot point."""
+    cell = lambda v: math.floor(v + Fraction(1, 2))
+    rounded = {i: [(cell(Fraction(x)), cell(Fraction(y))) for x, y in pts] for i, pts in lines.items()}
+    segs = {i: [(p, q) for p, q in zip(pts, pts[1:]) if p != q] for i, pts in rounded.items()}
+    hot = {p for pts in rounded.values() for p in pts}
+    turn = lambda a, b, c: (b[0] - a[0]) * (c[1] - a[1]) - (b[1] - a[1]) * (c[0] - a[0])
+    every = [s for found in segs.values() for s in found]
+    for (a, b), (c, d) in itertools.combinations(every, 2):
+        if turn(a, b, c) * turn(a, b, d) < 0 and turn(c, d, a) * turn(c, d, b) < 0:
+            t = Fraction(turn(c, d, a), turn(c, d, a) - turn(c, d, b))
+            hot.add((cell(a[0] + t * (b[0] - a[0])), cell(a[1] + t * (b[1] - a[1]))))
+
+    def enters(a, b, h):
+        """Where the segment is first and last inside the cell; open ends count as a hair inside."""
+        low, high = (Fraction(0), 0), (Fraction(1), 0)
+        for k in (0, 1):
+            start, d, least, most = a[k], b[k] - a[k], h[k] - Fraction(1, 2), h[k] + Fraction(1, 2)
+            if d == 0:
+                if not least <= start < most:
+                    return None
+            else:
+                ends = [((least - start) / d, 0), ((most - start) / d, -1 if d > 0 else 1)]
+                low, high = max(low, min(ends)), min(high, max(ends))
+        return low if low <= high else None
+
+    found = {}
+    for i, own in segs.items():
+        for a, b in own:
+            path = [h for _, h in sorted((enters(a, b, h), h) for h in hot if enters(a, b, h) is not None)]
+            for p, q in zip(path, path[1:]):
+                found.setdefault((*min(p, q), *max(p, q)), set()).add(i)
+    return {e: len(users) for e, users in found.items()}
+
+
+def test_snap_rounding_agrees_with_exact_fractions(spark):
+    draw = random.Random(5)
+    lines = {i: [(draw.randrange(0, 48) / 4, draw.randrange(-24, 24) / 4) for _ in range(4)] for i in range(14)}
+    lines[14] = lines[3][::-1]
+    lines[15] = [(1.0, 1.0), (1.2, 0.9)]
+    v = spark.createDataFrame([(i, n, *p) for i, pts in lines.items() for n, p in enumerate(pts)], "line long, pos int, x double, y double")
+    got = {(r.x0, r.y0, r.x1, r.y1): r.lines for r in snap_round(v, ["line"], 1.0).collect()}
+    assert got == _snapped_by_hand(lines)
+
+
+def test_trails_need_lines_that_hang_together(spark, tmp_path):
+    roads = [(1, "LINESTRING (0 0, 1 0)"), (2, "LINESTRING (1 0, 1 1, 0 0)"),
+             (3, "MULTILINESTRING ((5 5, 6 5, 5 6, 5 5), (8 8, 9 8, 8 9, 8 8))"),
+             (4, "LINESTRING (20 0, 21 0)"), (5, "LINESTRING (20 0, 20 1)"), (6, "LINESTRING (20 0, 19 0)")]
+    spark.createDataFrame(roads, "road_id long, wkt string").write.parquet(str(tmp_path / "roads.parquet"))
+    got = {r.component: (r.lines, r.odd_nodes, r.sequenceable) for r in J.sequence_lines(spark, str(tmp_path)).collect()}
+    assert got == {1: (2, 0, True), 3: (2, 0, False), 4: (3, 4, False)}
