@@ -83,20 +83,8 @@ def district_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
             .filter(F.col("x1").isNotNull()))
 
 
-def district_rings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each district's rings as arrays, with its bounds and area (shell minus holes)."""
-    d = read_table(spark, tables_dir, "districts").select("district_id", "wkt")
-    v = polygon_ring_vertices(d, "district_id")
-    r = v.groupBy("district_id", "ring").agg(F.sort_array(F.collect_list(F.struct("pos", "x", "y"))).alias("p"))
-    r = r.select("district_id", "ring", F.transform("p", lambda e: F.struct(e["x"].alias("x"), e["y"].alias("y")))
-                 .alias("pts"))
-    shoelace = F.aggregate(F.arrays_zip(F.slice("pts", 1, F.size("pts") - 1), F.slice("pts", 2, F.size("pts") - 1)),
-                           F.lit(0.0), lambda acc, s: acc + s["0"]["x"] * s["1"]["y"] - s["1"]["x"] * s["0"]["y"])
-    r = r.withColumn("a", F.abs(shoelace) / 2)
-    return r.groupBy("district_id").agg(
-        F.sort_array(F.collect_list(F.struct("ring", "pts"))).alias("rings"),
-        F.sum(F.when(F.col("ring") == 0, F.col("a")).otherwise(-F.col("a"))).alias("area"),
-        F.min(F.array_min(F.transform("pts", lambda e: e["x"]))).alias("xmin"),
-        F.min(F.array_min(F.transform("pts", lambda e: e["y"]))).alias("ymin"),
-        F.max(F.array_max(F.transform("pts", lambda e: e["x"]))).alias("xmax"),
-        F.max(F.array_max(F.transform("pts", lambda e: e["y"]))).alias("ymax"))
+def district_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``district_id, district_area``: the shell's area less that of the holes."""
+    turn = F.sum(F.col("x0") * F.col("y1") - F.col("x1") * F.col("y0"))
+    rings = district_edges(spark, tables_dir).groupBy("district_id", "ring").agg((F.abs(turn) / 2).alias("area"))
+    return rings.groupBy("district_id").agg(F.sum(F.when(F.col("ring") == 0, F.col("area")).otherwise(-F.col("area"))).alias("district_area"))

@@ -2,8 +2,8 @@
 
 import pytest
 
-from tessera.functions import polyclip as PC
-from tessera.operators.shared_areas import polygon_sides, rectangle_overlaps
+from tessera.operators.relations import rectangle_relations
+from tessera.operators.shared_areas import polygon_sides, rectangle_overlaps, segment_lengths
 from tessera.plans import district_jobs as J
 from tessera.plans import district_sql as S
 
@@ -21,10 +21,17 @@ def test_against_sql(spark, job, sql, sf):
 
 
 SQUARE = [[(0, 0), (0, 10), (10, 10), (10, 0), (0, 0)]]
+DIAMOND = [[(5, 0), (10, 5), (5, 10), (0, 5), (5, 0)]]
 WITH_HOLE = [[(0, 0), (0, 10), (10, 10), (10, 0), (0, 0)], [(4, 4), (6, 4), (6, 6), (4, 6), (4, 4)]]
 
 
-@pytest.mark.parametrize("rings,rect,matrix", [
+def _edges(spark, polygons):
+    return spark.createDataFrame(
+        [(i, k, *map(float, p), *map(float, q)) for i, rings in polygons.items() for k, ring in enumerate(rings)
+         for p, q in zip(ring, ring[1:])], "district_id long, ring int, x0 double, y0 double, x1 double, y1 double")
+
+
+RELATIONS = [
     (SQUARE, (2, 2, 3, 3), "2FF1FF212"),          # within
     (SQUARE, (0, 0, 10, 10), "2FFF1FFF2"),        # equal
     (SQUARE, (-1, -1, 11, 11), "212FF1FF2"),      # contains the district
@@ -33,15 +40,27 @@ WITH_HOLE = [[(0, 0), (0, 10), (10, 10), (10, 0), (0, 0)], [(4, 4), (6, 4), (6,
     (SQUARE, (10, 10, 12, 12), "FF2F01212"),      # touches at a corner
     (WITH_HOLE, (4, 4, 6, 6), "FF2F1F212"),       # fills the hole exactly
     (WITH_HOLE, (3, 3, 7, 7), "2121FF212"),       # covers the hole
-])
-def test_relate_rectangle(rings, rect, matrix):
-    assert PC.relate_rectangle(rings, *rect) == matrix
+    (DIAMOND, (5, 5, 15, 15), "212101212"),       # a corner of the rectangle at the centre
+    (DIAMOND, (0, 0, 10, 10), "212F01FF2"),       # touches all four sides from inside
+    (DIAMOND, (7.5, 7.5, 9, 9), "FF2F01212"),     # a corner on a slanted edge
+    (DIAMOND, (2.5, 2.5, 7.5, 7.5), "2FF10F212"),  # all corners on slanted edges
+    (DIAMOND, (5, 0, 10, 10), "212101212"),       # a side through two opposite vertices
+]
 
 
-def _edges(spark, polygons):
-    return spark.createDataFrame(
-        [(i, k, *map(float, p), *map(float, q)) for i, rings in polygons.items() for k, ring in enumerate(rings)
-         for p, q in zip(ring, ring[1:])], "district_id long, ring int, x0 double, y0 double, x1 double, y1 double")
+def test_relations_of_rectangles(spark):
+    edges = _edges(spark, {i: rings for i, (rings, _, _) in enumerate(RELATIONS)})
+    rects = spark.createDataFrame([(i, *map(float, r)) for i, (_, r, _) in enumerate(RELATIONS)],
+                                  "id long, xmin double, ymin double, xmax double, ymax double")
+    got = {r.id: r.matrix for r in rectangle_relations(rects, edges, "id", "district_id").filter("id = district_id").collect()}
+    assert got == {i: m for i, (_, _, m) in enumerate(RELATIONS)}
+
+
+def test_rectangles_apart_from_a_polygon_have_no_relation(spark):
+    edges = _edges(spark, {1: WITH_HOLE})
+    apart = [(-5, 2, -1, 4), (11, 2, 12, 4), (2, 11, 4, 12), (4.5, 4.5, 5.5, 5.5)]
+    rects = spark.createDataFrame([(i, *map(float, r)) for i, r in enumerate(apart)], "id long, xmin double, ymin double, xmax double, ymax double")
+    assert rectangle_relations(rects, edges, "id", "district_id").count() == 0
 
 
 def test_areas_that_rectangles_share(spark):
@@ -81,7 +100,12 @@ def test_lots_are_shared_out_between_districts(spark):
     assert within and all(abs(shares[i] - 1) < 1e-9 for i in within)
 
 
-def test_lengths_and_locations():
-    assert PC.length_in_closed(-5, 5, 15, 5, WITH_HOLE) == pytest.approx(8.0)
-    assert PC.length_in_closed(0, -5, 0, 20, SQUARE) == pytest.approx(10.0)
-    assert PC.locate(WITH_HOLE, 5, 5) == 0 and PC.locate(WITH_HOLE, 4, 5) == 1 and PC.locate(WITH_HOLE, 1, 1) == 2
+def test_lengths_inside_polygons(spark):
+    edges = _edges(spark, {1: SQUARE, 2: WITH_HOLE, 3: DIAMOND})
+    segs = [(-5, 5, 15, 5), (0, -5, 0, 20), (0, 5, 5, 10), (5, -5, 5, 15), (0, 0, 0, 0), (12, 0, 12, 9), (10, 10, 20, 11), (5, 5, 9, 6), (-5, 0, 5, 10)]
+    rows = spark.createDataFrame([(i, *map(float, s)) for i, s in enumerate(segs)], "id long, x0 double, y0 double, x1 double, y1 double")
+    got = {(r.id, r.district_id): r.length for r in segment_lengths(rows, edges, "id", "district_id").collect()}
+    half, short = 50 ** 0.5, 17 ** 0.5
+    assert got == pytest.approx({(0, 1): 10, (0, 2): 8, (0, 3): 10, (1, 1): 10, (1, 2): 10, (2, 1): half, (2, 2): half, (2, 3): half,
+                                 (3, 1): 10, (3, 2): 8, (3, 3): 10, (7, 1): short, (7, 2): short * 3 / 4, (7, 3): short,
+                                 (8, 1): half, (8, 2): half, (8, 3): half})
