@@ -53,10 +53,6 @@ def _half_edges(pieces: DataFrame) -> DataFrame:
     back = seg.select("pid", F.col("x1").alias("x0"), F.col("y1").alias("y0"), F.col("x0").alias("x1"),
                       F.col("y0").alias("y1"))
     he = fwd.unionByName(back).withColumn("dir", F.atan2(F.col("y1") - F.col("y0"), F.col("x1") - F.col("x0")))
-    # Collinear half-edges leaving one vertex in one direction overlap; the shortest one is kept.
-    length = (F.col("x1") - F.col("x0")) ** 2 + (F.col("y1") - F.col("y0")) ** 2
-    best = Window.partitionBy("x0", "y0", "dir").orderBy(length, "pid")
-    he = he.withColumn("_r", F.row_number().over(best)).filter(F.col("_r") == 1).drop("_r")
     return he.withColumn("g", F.lit(0))
 
 

@@ -142,3 +142,13 @@ def test_trails_need_lines_that_hang_together(spark, tmp_path):
     spark.createDataFrame(roads, "road_id long, wkt string").write.parquet(str(tmp_path / "roads.parquet"))
     got = {r.component: (r.lines, r.odd_nodes, r.sequenceable) for r in J.sequence_lines(spark, str(tmp_path)).collect()}
     assert got == {1: (2, 0, True), 3: (2, 0, False), 4: (3, 4, False)}
+
+
+def test_faces_tile_the_outline_where_lines_share_stretches(spark, tmp_path):
+    wkts = ["LINESTRING (0 0, 12 0, 12 12, 0 12, 0 0)", "LINESTRING (0 0, 9 3)", "LINESTRING (3 1, 12 4)", "LINESTRING (12 4, 6 2)",
+            "LINESTRING (5 0, 7 12)", "LINESTRING (0 7, 12 1)", "LINESTRING (2 9, 4 9, 4 11, 2 11, 2 9)", "LINESTRING (9 9, 10 10)"]
+    spark.createDataFrame(list(enumerate(wkts)), "road_id long, wkt string").write.parquet(str(tmp_path / "roads.parquet"))
+    faces = J.polygonize(spark, str(tmp_path)).collect()
+    assert sum(f.area for f in faces) == pytest.approx(144) and all(f.area > 0 for f in faces)
+    # Three lines cut the box into seven faces; the small square fills the only hole.
+    assert (len(faces), sum(f.num_holes for f in faces)) == (8, 1)
