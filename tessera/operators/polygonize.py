@@ -52,7 +52,9 @@ def _half_edges(pieces: DataFrame) -> DataFrame:
     fwd = seg.select("pid", "x0", "y0", "x1", "y1")
     back = seg.select("pid", F.col("x1").alias("x0"), F.col("y1").alias("y0"), F.col("x0").alias("x1"),
                       F.col("y0").alias("y1"))
-    he = fwd.unionByName(back).withColumn("dir", F.atan2(F.col("y1") - F.col("y0"), F.col("x1") - F.col("x0")))
+    # A piece that turns back on itself runs along a segment twice; it bounds faces once.
+    he = (fwd.unionByName(back).groupBy("x0", "y0", "x1", "y1").agg(F.min("pid").alias("pid"))
+          .withColumn("dir", F.atan2(F.col("y1") - F.col("y0"), F.col("x1") - F.col("x0"))))
     return he.withColumn("g", F.lit(0))
 
 
