@@ -1,4 +1,4 @@
-from tessera.llm.licenses import file_licenses
+from tessera.llm.licenses import NOTICES, Notices, file_licenses
 
 
 def test_notices_and_the_nearest_licence_file_above(spark):
@@ -17,3 +17,23 @@ def test_notices_and_the_nearest_licence_file_above(spark):
     assert len(rows) == 11 and {r.license for r in rows if not r.path} == {"MIT", None}
     assert file_licenses(table.limit(0)).count() == 0
     assert {r.license for r in file_licenses(table, notices=[]).collect()} == {None}
+
+
+def test_versions_and_variants_are_told_apart():
+    # Made up for the test: headers as such files usually have them.
+    header = ("# Copyright (C) 2001 A. Nobody\n#\n# This library is free software; you can redistribute it and/or\n# modify it under the terms of the "
+              "GNU {} General Public\n# License as published by the Free Software Foundation; either\n# version {} of the License, or (at your "
+              "option) any later version.\n#\nimport x")
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n"
+    known = Notices(NOTICES)
+    for text, name in [
+            (header.format("Lesser", "2.1"), "LGPL-2.1"), (header.format("", "2"), "GPL-2.0"), (header.format("Affero", "3"), "AGPL-3.0"),
+            (header.format("Affero", "2"), None), ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nCopyright", "GPL-2.0"),
+            ("Licensed under CC BY 4.0.", "CC-BY-4.0"), ("Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0"),
+            ("licensed under a Creative Commons Attribution-Noncommercial-Share Alike 3.0 License", "CC-BY-NC-SA-3.0"),
+            ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that "
+             "the above\ncopyright notice and this permission notice appear in all copies.", "ISC"),
+            (bsd + "1. Redistributions of source code", "BSD-2-Clause"), (bsd + "3. may be used to endorse or\npromote products", "BSD-3-Clause"),
+            ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("/* SPDX-License-Identifier: MIT OR ISC */", "MIT OR ISC"),
+            ("Released under the Foo License.", None), ("to the of and for it " * 50 + "software", None)]:
+        assert known.best(text, False)["license"] == name, text
