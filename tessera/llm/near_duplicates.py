@@ -17,13 +17,15 @@ has to fit into one task:
    most of these pairs; an estimate from larger sketches of the union rules out
    most of the rest, and full sets decide about what remains.
 
-A link can be missed only when fewer than ``SHARED`` of the ``SKETCH`` smallest
-values of the union are common to both, which has a chance below 1e-5 at 75 %.
+A link can be missed only when unusually few of the smallest values of the union are
+common to both, which has a chance below 1e-5 at any threshold
+that is accepted.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from functools import partial
 
 import pyarrow as pa
@@ -37,8 +39,9 @@ from .bloom import encode, held, key_hashes
 from .shingles import WIDTH, shingle_hashes
 
 THRESHOLD = 75
-SKETCH, SHARED = 64, 30
-WIDE_SKETCH, WIDE_SHARED = 256, 157
+SKETCH, WIDE_SKETCH = 64, 256
+#: Chance of missing a link at the threshold that each of the two sketches may have.
+MISSED = 7e-7
 STAR_SHARE = 1000
 
 
@@ -57,6 +60,17 @@ def _set_batches(batches, width: int):
         yield pa.RecordBatch.from_arrays([part.column("doc_id"), long_lists(sets)], names=["doc_id", "hashes"])
 
 
+def least_shared(size: int, threshold: int) -> int:
+    """How many of ``size`` least values of the union similar documents share, but for a chance of ``MISSED``."""
+    share, chance, count = threshold / 100, 0.0, 0
+    while count < size:
+        chance += math.comb(size, count) * share**count * (1 - share)**(size - count)
+        if chance > MISSED:
+            break
+        count += 1
+    return count
+
+
 def _similar(shared: Column, a: Column, b: Column, threshold: int) -> Column:
     return 100 * shared >= threshold * (a + b - shared)
 
@@ -71,7 +85,7 @@ def _rare_values(sketches: DataFrame, threshold: int) -> DataFrame:
               .withColumn("typical", F.sum("held").over(by_doc))
               .withColumn("place", F.row_number().over(by_doc.orderBy("held", "value"))))
     whole = F.col("kept") * 100 <= threshold * SKETCH
-    needed = F.when(whole, F.ceil(F.col("kept") * threshold / 100)).otherwise(F.lit(SHARED))
+    needed = F.when(whole, F.ceil(F.col("kept") * threshold / 100)).otherwise(F.lit(least_shared(SKETCH, threshold)))
     # Values that nobody else retains are rarer still and take the first places.
     return (ranked.filter(F.col("kept") - F.col("shared") + F.col("place") <= F.col("kept") - needed + 1)
             .select("value", "doc_id", "typical"))
@@ -108,7 +122,7 @@ def _beside_centres(stars: DataFrame, sets: DataFrame, threshold: int) -> DataFr
     whole = (F.col("x.n") <= WIDE_SKETCH) & (F.col("y.n") <= WIDE_SKETCH)
     # The smaller set holds at most all of what is shared.
     sized = 100 * F.least("x.n", "y.n") >= threshold * F.greatest("x.n", "y.n")
-    maybe = F.when(whole, _similar(common, F.col("x.n"), F.col("y.n"), threshold)).otherwise(common >= WIDE_SHARED)
+    maybe = F.when(whole, _similar(common, F.col("x.n"), F.col("y.n"), threshold)).otherwise(common >= least_shared(WIDE_SKETCH, threshold))
     return (loose.join(others, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.share") == F.col("y.share"))
                        & (F.col("x.doc_id") != F.col("y.doc_id"))
                        & (F.abs(F.col("x.far") - F.col("y.far")) <= reach)
@@ -128,6 +142,8 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = THRESHOLD, width: in
     groups.  A row without an id is kept and has no group.  An empty table gives an
     empty result.
     """
+    if not least_shared(SKETCH, threshold):
+        raise ValueError(f"sketches cannot find all links at a threshold of {threshold} per cent")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     sketches = cut_lineage(texts.mapInArrow(partial(_sketch_batches, width=width),
                                             "doc_id long, n long, digest binary, sketch array<long>"))

@@ -1,6 +1,8 @@
 import os
 import random
 
+import pytest
+
 from tessera.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from tessera.llm.shingles import shingle_hashes, word_hashes
 
@@ -89,3 +91,16 @@ def test_documents_of_a_table(spark):
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
     out = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
     assert out == brute_force(rows)
+
+
+def test_low_thresholds_lose_no_links(spark):
+    rng = random.Random(8)
+    words = lambda n: [f"v{rng.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for k in range(0, 200, 2):
+        common = words(404)
+        rows += [(k, " ".join(common + words(190))), (k + 1, " ".join(common + words(190)))]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), threshold=50).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
+    with pytest.raises(ValueError):
+        near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), threshold=10)
