@@ -4,8 +4,8 @@ The patterns cover e-mail addresses, IPv4 addresses, payment cards and internati
 telephone numbers.  The field adds what they miss, such as national numbers, addresses
 spelled with [at], bank accounts and credentials.  It scores whole candidate segments,
 not single tokens, so a check digit or the shape of a complete number can count.
-Dynamic programming over segments of at most ``LONGEST_TOKENS`` tokens then chooses
-boundaries and kinds together.  Every entity holds a digit, an @ or an [at], so text
+Dynamic programming over segments of at most ``LONGEST_TOKENS`` tokens, and of at most
+``LONGEST_CHARS`` characters unless they are unbroken, then chooses boundaries and kinds together.  Every entity holds a digit, an @ or an [at], so text
 without one nearby is never scored.
 """
 
@@ -36,6 +36,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?+[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _ANCHOR = re.compile(r"[0-9@]|[(\[]at[)\]]")
+_UNBROKEN = re.compile(r"[\w/+=-]+")
+_LONG_RUN = re.compile(rf"(?<![\w/+=-])[\w/+=-]{{{LONGEST_CHARS + 1},}}+")
 _TOKEN = re.compile(r"[^\W_]+|\s+|.", re.DOTALL)
 
 
@@ -122,7 +124,8 @@ def _segments(text: str, start: int, stop: int):
         signs = [p.search(near) is not None for p in _SIGNS.values()]
         for j in range(i + 1, min(i + LONGEST_TOKENS, len(tokens)) + 1):
             b = tokens[j - 1][1]
-            if b - a > LONGEST_CHARS or text[tokens[j - 1][0]] == "\n":
+            # A key may be longer than any entity that has spaces.
+            if text[tokens[j - 1][0]] == "\n" or b - a > LONGEST_CHARS and not _UNBROKEN.fullmatch(text, a, b):
                 break
             if seen[j] > seen[i] and not spaces[j - 1]:
                 pieces.append((i, j))
@@ -261,20 +264,27 @@ def train_field(examples: int = 400, rounds: int = 25, rate: float = 0.7, decay:
 
 
 def _stretches(text: str):
-    """Parts of a text that reach as far as an entity around any anchor can."""
+    """Parts of a text that reach as far as an entity around any anchor can, and to the ends of a long key."""
     start = stop = -1
+    runs = _LONG_RUN.finditer(text)
+    run = next(runs, None)
     for m in _ANCHOR.finditer(text):
-        if m.start() - LONGEST_CHARS > stop:
+        low, high = m.start() - LONGEST_CHARS, m.end() + LONGEST_CHARS
+        while run and run.end() <= m.start():
+            run = next(runs, None)
+        if run and run.start() <= m.start():
+            low, high = min(low, run.start()), max(high, run.end())
+        if low > stop:
             if stop >= 0:
                 yield start, min(stop, len(text))
-            start = max(0, m.start() - LONGEST_CHARS)
-        stop = m.end() + LONGEST_CHARS
+            start = max(0, low)
+        stop = max(stop, high)
     if stop >= 0:
         yield start, min(stop, len(text))
 
 
 def personal_spans(text: str | None, weights: np.ndarray) -> list[dict]:
-    """Pattern matches, and the field's entities that overlap none of them, by start and kind."""
+    """Pattern matches, and the field's entities that overlap none of them or are keys around them, by start and kind."""
     text = text or ""
     base = base_spans(text)
     spans = [(a, k, b, True) for a, k, b in base]
@@ -282,7 +292,9 @@ def personal_spans(text: str | None, weights: np.ndarray) -> list[dict]:
         tokens, pieces, x = _segments(text, start, stop)
         for i, j, kind in _decode(len(tokens), pieces, x @ weights) if pieces else ():
             a, b = tokens[i][0], tokens[j - 1][1]
-            if not any(a < v and u < b for u, _, v in base):
+            # Digits within a key can look like a card; the rest of the key is secret all the same.
+            around = KINDS[kind] == "secret"
+            if not any(a < v and u < b and not (around and a <= u and v <= b and v - u < b - a) for u, _, v in base):
                 spans.append((a, kind, b, False))
     return [{"kind": KINDS[k], "start": a, "stop": b, "base": f} for a, k, b, f in sorted(spans)]
 

@@ -71,3 +71,16 @@ def test_spans_and_masks_of_a_table(spark):
 def test_overlapping_spans_are_masked_once():
     spans = [{"kind": "ip", "start": 2, "stop": 9}, {"kind": "card", "start": 4, "stop": 12}, {"kind": "phone", "start": 12, "stop": 14}]
     assert masked("a 123456789012345 b", spans) == "a <IP><PHONE>345 b"
+
+
+def test_keys_of_any_length_are_found_whole():
+    # Made up for the test: no such credential exists.
+    rng = random.Random(5)
+    for size in (101, 128, 256, 1000):
+        for letters in ("0123456789abcdef", "ABCDEFGHKLMabcdefghk0123456789"):
+            key = "".join(rng.choice(letters) for _ in range(size))
+            text = f"set api_key={key} here"
+            assert masked(text, personal_spans(text, train_field())) == "set api_key=<SECRET> here"
+    key = "k" * 300 + "7" + "k" * 300
+    text = f"token = \"{key}\" "
+    assert masked(text, personal_spans(text, train_field())) == 'token = "<SECRET>" '
