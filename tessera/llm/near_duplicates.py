@@ -131,6 +131,24 @@ def _beside_centres(stars: DataFrame, sets: DataFrame, threshold: int) -> DataFr
             .distinct())
 
 
+def verified_links(lists: DataFrame, texts: DataFrame, threshold: int, width: int = WIDTH) -> DataFrame:
+    """``u, v, shared, size_a, size_b``: similar documents of the same list, with the sizes of their full sets.
+
+    ``lists`` has ``value, doc_id, typical``.  Similar documents that are both linked to
+    their list's centre are not linked to each other as well.
+    """
+    pairs = cut_lineage(_stars(lists))
+    wanted = pairs.select("doc_id").union(pairs.select("centre")).distinct()
+    sets = cut_lineage(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
+        partial(_set_batches, width=width), "doc_id long, hashes array<long>"))
+    stars = cut_lineage(_compared(pairs, sets, "centre", "doc_id"))
+    close = _similar(F.col("shared"), F.col("size_a"), F.col("size_b"), threshold)
+    rest = _compared(_beside_centres(stars, sets, threshold), sets, "u", "v").filter(close)
+    sizes = ["shared", "size_a", "size_b"]
+    return (stars.filter(close).select(F.col("centre").alias("u"), F.col("doc_id").alias("v"), *sizes)
+            .union(rest.select("u", "v", *sizes)))
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: int = THRESHOLD, width: int = WIDTH) -> DataFrame:
     """Group near-duplicate texts.
 
@@ -150,22 +168,15 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = THRESHOLD, width: in
     filled = sketches.filter("n > 0 and doc_id is not null")
     first = filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     single = filled.join(first, ["digest", "doc_id"]).select("doc_id", "sketch")
-    pairs = cut_lineage(_stars(_rare_values(single, threshold)))
-    wanted = pairs.select("doc_id").union(pairs.select("centre")).distinct()
-    sets = cut_lineage(texts.join(wanted, "doc_id", "left_semi").mapInArrow(
-        partial(_set_batches, width=width), "doc_id long, hashes array<long>"))
-    stars = cut_lineage(_compared(pairs, sets, "centre", "doc_id"))
-    close = _similar(F.col("shared"), F.col("size_a"), F.col("size_b"), threshold)
-    rest = _compared(_beside_centres(stars, sets, threshold), sets, "u", "v").filter(close).select("u", "v")
-    links = stars.filter(close).select(F.col("centre").alias("u"), F.col("doc_id").alias("v")).union(rest)
+    links = verified_links(_rare_values(single, threshold), texts, threshold, width).select("u", "v")
     same = filled.join(first.withColumnRenamed("doc_id", "first"), "digest").select("doc_id", "first")
-    groups = _components(same, links)
+    groups = linked_groups(same, links)
     return (sketches.select("doc_id", F.col("n").alias("n_shingles")).join(groups, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
 
 
-def _components(same: DataFrame, links: DataFrame) -> DataFrame:
+def linked_groups(same: DataFrame, links: DataFrame) -> DataFrame:
     """``doc_id, component``: links join representatives, and each document follows its representative."""
     linked = links.select(F.explode(F.array("u", "v")).alias("node"))
     found = connected_components(linked, links)

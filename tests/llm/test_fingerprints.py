@@ -22,3 +22,17 @@ def test_copies_are_linked_to_the_first(spark):
     links = {(r.doc_id, r.like_id): r.similarity for r in similar_documents(docs).collect()}
     assert set(links) == {(11, 10), (12, 10)} and links[12, 10] == 1 and links[11, 10] > .99
     assert similar_documents(docs.limit(0)).count() == 0
+
+
+def test_similar_documents_are_linked_past_a_dissimilar_first_one(spark):
+    rng = random.Random(6)
+    words = lambda n: [f"u{rng.randrange(10**6)}" for _ in range(n)]
+    rows, pairs = [], []
+    for k in range(0, 300, 3):
+        # The first shares about half its shingles with the others, which are 0.76 alike.
+        common, own = words(200), words(100)
+        rows += [(k, " ".join(common + words(60))), (k + 1, " ".join(common + own)), (k + 2, " ".join(common + own[:59] + words(41)))]
+        pairs.append((k + 2, k + 1))
+    links = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.like_id) for r in links} == set(pairs)
+    assert all(.75 <= r.similarity < .78 for r in links)
