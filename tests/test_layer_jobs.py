@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from tessera.operators.rings import assemble_rings
 from tessera.plans import layer_jobs as J
 from tessera.plans import quality_jobs as Q
 from tessera.sources import layers as LY
@@ -177,6 +178,13 @@ def test_simplify_preserving_topology(spark, folder):
     assert len(rings[(1, 0, 1)]) == 5 and len(rings[(3, 0, 0)]) == 2
 
 
+def test_an_open_ring_is_an_error(spark):
+    edges = spark.createDataFrame([(0, 0., 0., 0., 1., 1), (0, 0., 1., 1., 1., 0), (0, 1., 1., 1e-9, 0., 3)],
+                                  "g int, x0 double, y0 double, x1 double, y1 double, dir int")
+    with pytest.raises(Exception, match="no boundary edge leaves the vertex .1.0E-9, 0.0"):
+        assemble_rings(edges, ["g"]).collect()
+
+
 # Made-up shapes at the limits of what the import takes and of what each check reports.
 LIMITS = {
     1: "POINT (1-2)", 2: "POINT (1.5.2 3)", 3: "GEOMETRYCOLLECTION (POINT (1 1), MULTIPOINT EMPTY)", 4: "POINT EMPTY",
