@@ -577,25 +577,32 @@ def simplify_preserving_topology(spark: SparkSession, tables_dir: str, tolerance
     Each line and ring is simplified on its own (rings keep at least four
     vertices, lines two).  Simplified segments of one shape are then paired
     with the grid join; any line or ring whose simplified form crosses itself
-    or another member properly is returned unsimplified.
+    or another member properly is returned unsimplified.  An original that is put back
+    can cross a simplified neighbour, so this is repeated until no added crossing is left.
     """
     from ..operators.noding import meetings
     from ..operators.simplify import simplify_lines
+    from ..session import cut_lineage
     layer = LY.with_summary(LY.shape_layer(spark, tables_dir)).filter(~F.col("is_empty") & F.col("finite"))
     v = LY.vertices(layer).filter(F.col("type") != "Point")
     keys = ["shape_id", "part", "ring"]
-    simp = simplify_lines(v.select(*keys, "pos", "x", "y"), keys, tolerance)
+    simp = cut_lineage(simplify_lines(v.select(*keys, "pos", "x", "y"), keys, tolerance))
     n = simp.groupBy(*keys).agg(F.count("*").alias("n"))
     types = v.select(*keys, "type").distinct()
     short = n.join(types, keys).filter(((F.col("type") == "Polygon") & (F.col("n") < 4)) | (F.col("n") < 2)).select(*keys)
     w = Window.partitionBy(*keys).orderBy("pos")
-    segs = (simp.select(*keys, "pos", F.col("x").alias("x0"), F.col("y").alias("y0"),
-                        F.lead("x").over(w).alias("x1"), F.lead("y").over(w).alias("y1"))
-            .filter(F.col("x1").isNotNull()).withColumn("nseg", F.lit(0)))
-    m = meetings(segs, keys, same_shape="shape_id").filter(F.col("mt.proper"))
-    crossed = (m.select(*[F.col(f"a_{k}").alias(k) for k in keys])
-               .unionByName(m.select(*[F.col(f"b_{k}").alias(k) for k in keys])).distinct())
-    revert = short.unionByName(crossed).distinct()
-    kept = simp.join(revert, keys, "left_anti")
-    original = v.select(*keys, "pos", "x", "y").join(revert, keys, "left_semi")
-    return kept.unionByName(original)
+    revert = cut_lineage(short.distinct())
+    while True:
+        mixed = cut_lineage(simp.join(revert, keys, "left_anti").unionByName(
+            v.select(*keys, "pos", "x", "y").join(revert, keys, "left_semi")))
+        segs = (mixed.select(*keys, "pos", F.col("x").alias("x0"), F.col("y").alias("y0"),
+                             F.lead("x").over(w).alias("x1"), F.lead("y").over(w).alias("y1"))
+                .filter(F.col("x1").isNotNull()).withColumn("nseg", F.lit(0)))
+        m = meetings(segs, keys, same_shape="shape_id").filter(F.col("mt.proper"))
+        # Crossings between two originals were there before.
+        crossed = cut_lineage(m.select(*[F.col(f"a_{k}").alias(k) for k in keys])
+                              .unionByName(m.select(*[F.col(f"b_{k}").alias(k) for k in keys])).distinct()
+                              .join(revert, keys, "left_anti"))
+        if crossed.isEmpty():
+            return mixed
+        revert = cut_lineage(revert.unionByName(crossed))

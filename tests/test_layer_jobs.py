@@ -178,6 +178,16 @@ def test_simplify_preserving_topology(spark, folder):
     assert len(rings[(1, 0, 1)]) == 5 and len(rings[(3, 0, 0)]) == 2
 
 
+def test_originals_put_back_do_not_cross_simplified_neighbours(spark):
+    # The first line keeps the second from losing its dip, which would cross the third without its own.
+    lines = ["(50 20, 50 3)", "(0 6, 45 6, 50 -3, 55 6, 100 6)", "(0 0, 50 -8, 100 0)"]
+    d = tempfile.mkdtemp()
+    spark.createDataFrame([(1, "mixed", 0, f"MULTILINESTRING ({', '.join(lines)})", None)],
+                          "shape_id bigint, layer string, srid int, wkt string, wkb binary").write.parquet(os.path.join(d, "shapes.parquet"))
+    rows = J.simplify_preserving_topology(spark, d, tolerance=10.0).collect()
+    assert sorted((r.part, r.pos) for r in rows) == [(0, 0), (0, 1), *[(1, k) for k in range(5)], *[(2, k) for k in range(3)]]
+
+
 def test_an_open_ring_is_an_error(spark):
     edges = spark.createDataFrame([(0, 0., 0., 0., 1., 1), (0, 0., 1., 1., 1., 0), (0, 1., 1., 1e-9, 0., 3)],
                                   "g int, x0 double, y0 double, x1 double, y1 double, dir int")
