@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -87,12 +88,12 @@ def signatures(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return of(size), of(size - 1)
 
 
-def _signature_batches(batches):
+def _signature_batches(batches, both: bool):
     for part in slices(batches, 8192):
         if part.num_rows:
             words = part.column("word")
             own, shorter = signatures(words.to_pylist())
-            for found, longer in ((own, False), (shorter, True)):
+            for found, longer in ((own, False), (shorter, True))[:1 + both]:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(found.ravel().view(np.int64)), words.take(pa.array(np.repeat(np.arange(len(words)), found.shape[1]))),
                      pa.array(np.full(found.size, longer))], names=["signature", "word", "longer"])
@@ -103,8 +104,9 @@ def near_words(words: DataFrame) -> DataFrame:
 
     ``words`` has ``word``, not null, empty or repeated.
     """
-    rows = cut_lineage(words.select("word").mapInArrow(_signature_batches, "signature long, word string, longer boolean"))
-    a, b = rows.filter("not longer").alias("a"), rows.alias("b")
+    # Making signatures again costs less than storing them: a word has 24.
+    a, b = (words.select("word").mapInArrow(partial(_signature_batches, both=both), "signature long, word string, longer boolean").alias(name)
+            for name, both in (("a", False), ("b", True)))
     pairs = (a.join(b, (F.col("a.signature") == F.col("b.signature")) & (F.col("b.longer") | (F.col("a.word") < F.col("b.word")))
                     & (F.levenshtein("a.word", "b.word", 1) == 1))
              .select(F.col("a.word").alias("word"), F.col("b.word").alias("other")).distinct())
