@@ -25,7 +25,7 @@ from .batches import slices
 
 LEAST_DOCS, TOP = 30, 50
 #: Bytes of the first prefixes.
-FIRST = 4
+FIRST = 6
 #: Parts of a billion, the added count, and how a share is rounded up.
 SCALE, ADDED = 1_000_000_000, 5
 #: Largest bitmap of prefixes, as a power of two; with more prefixes it lets more terms through.
