@@ -8,16 +8,14 @@ repeated passage.  So the work is dealt out by content first, without losing a p
    that share an anchor form a piece.  A filter of the anchors that occur twice lets only
    pieces through that can repeat anything.
 2. Equal pieces collapse to their first occurrence; the others are repeated throughout.
-3. Different pieces of one anchor may still have windows in common.  They are cut into
-   strings of :data:`STARTS` neighbouring windows, which are dealt out by the bytes that
-   all windows of a string cover.
-4. The strings of a partition are taken in shards.  Each shard's suffixes are sorted once
+3. Different pieces of one anchor may still have windows in common.  They are dealt out by
+   anchor and taken in shards.  Each shard's suffixes are sorted once
    and kept as a Burrows-Wheeler transform.  The transforms are merged by refining their
    interleave one byte at a time; after ``length`` rounds, every interval without a new
    boundary is a repeated window, whose first occurrence stays.
 
-If more than :data:`MANY` different strings cover the same bytes, each of their windows is
-compared as a string of its own instead, so no group has to fit into one task.
+If more than :data:`MANY` different pieces share an anchor, each of their windows is
+looked up by itself instead, so no group has to fit into one task.
 """
 
 from __future__ import annotations
@@ -26,10 +24,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, stored
 from .batches import slices
 from .bloom import encode, held, holds, key_hashes
 from .shingles import mix
@@ -37,15 +35,15 @@ from .shingles import mix
 LENGTH = 100
 #: Bytes of an anchor; windows must be longer.
 GRAM = 50
-STARTS = 8
 MANY = 2000
-#: Strings whose suffixes are sorted together, and strings that one task merges, at about 107 bytes each.
+#: Pieces whose suffixes are sorted together, and pieces that one task merges, at 125 bytes each on average.
 SHARD, MERGED = 4096, 25_000
+#: Pieces among which a task looks for copies before it passes them on.
+_LOOKED_AT = 1_000_000
 
 _BLOCK = 1 << 20
 _BYTE = np.random.default_rng(20250117).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = 0x9E3779B97F4A7C15
-_PIECE = "anchor long, digest long, doc_id long, start long, n int"
 
 
 def _powers(base: int, size: int) -> np.ndarray:
@@ -75,7 +73,7 @@ def _blocks(data: np.ndarray, length: int):
 
 
 def _pieces(data: np.ndarray, length: int) -> list[np.ndarray]:
-    """Anchor, digest, start, number of windows and anchor's place of every piece of a part."""
+    """Anchor, digest, start and number of windows of every piece of a part."""
     hashes, width, windows = _Hashes(data), length - GRAM + 1, len(data) - length + 1
     grams = hashes.of(np.arange(len(data) - GRAM + 1), GRAM)
     # The low bits hold the place, so that the first of equal strings is the anchor.
@@ -86,7 +84,7 @@ def _pieces(data: np.ndarray, length: int) -> list[np.ndarray]:
     start = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     n = np.diff(np.append(start, windows))
     place = (least[start] & np.uint64(_BLOCK - 1)).astype(np.int64)
-    return [grams[place], hashes.of(start, n + length - 1), start, n, place]
+    return [grams[place], hashes.of(start, n + length - 1), start, n]
 
 
 def _bytes(text: bytes | None) -> np.ndarray:
@@ -106,58 +104,54 @@ def _anchor_batches(batches, length: int):
 
 
 def _piece_batches(batches, length: int, repeated: np.ndarray):
+    """Pieces with a repeated anchor.  ``copy`` is 0 for the first of equal pieces seen together and differs for the others."""
+    names = ["anchor", "digest", "doc_id", "start", "n", "copy"]
+
+    def rows(found):
+        anchor, digest, doc_id, start, n = map(np.concatenate, zip(*found))
+        order = np.lexsort((start, doc_id, digest, anchor))
+        same = (anchor[order][1:] == anchor[order][:-1]) & (digest[order][1:] == digest[order][:-1])
+        copy = np.zeros(len(order), dtype=np.int64)
+        copy[order[1:][same]] = np.arange(1, same.sum() + 1)
+        return pa.RecordBatch.from_arrays([_signed(anchor), _signed(digest), pa.array(doc_id), pa.array(start),
+                                           pa.array(n.astype(np.int32)), pa.array(copy)], names=names)
+
+    found, held_back = [], 0
     for part in slices(batches):
-        found = []
         for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("data").to_pylist()):
             for first, block in _blocks(_bytes(text), length):
-                anchor, digest, start, n, _ = _pieces(block, length)
+                anchor, digest, start, n = _pieces(block, length)
                 at = holds(repeated, 0, anchor, anchor)
                 found.append((anchor[at], digest[at], np.full(at.sum(), doc_id), start[at] + first, n[at]))
-        if found:
-            anchor, digest, doc_id, start, n = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_arrays([_signed(anchor), _signed(digest), pa.array(doc_id), pa.array(start),
-                                              pa.array(n.astype(np.int32))], names=["anchor", "digest", "doc_id", "start", "n"])
-
-
-def _strings(data: np.ndarray, first: int, wanted: np.ndarray, length: int) -> tuple[list, list[bytes]]:
-    """Pieces that start at the wanted places, cut into strings of at most ``STARTS`` windows."""
-    _, _, start, n, place = _pieces(data, length)
-    at = np.isin(start + first, wanted)
-    start, end, place = start[at], (start + n)[at], place[at]
-    # Counted from the anchor, so equal windows of different pieces are cut alike.
-    far, near = (place - start) // STARTS, (place - end + 1) // STARTS
-    count = far - near + 1
-    step = np.repeat(far, count) - (np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count))
-    last = np.repeat(place, count) - step * STARTS
-    start = np.maximum(np.repeat(start, count), last - STARTS + 1)
-    n = np.minimum(np.repeat(end, count), last + 1) - start
-    hashes = _Hashes(data)
-    common = hashes.of(last, length - STARTS + 1) + step.astype(np.uint64)
-    digest = hashes.of(start, n + length - 1) + (last - start).astype(np.uint64)
-    return [common, digest, start + first, n], [data[i:i + k + length - 1].tobytes() for i, k in zip(start.tolist(), n.tolist())]
-
-
-def _string_batches(batches, length: int):
+                held_back += len(found[-1][0])
+        if held_back > _LOOKED_AT:
+            yield rows(found)
+            found, held_back = [], 0
+    if found:
+        yield rows(found)
+
+
+def _wanted_batches(batches, length: int):
+    """The bytes of wanted pieces, each with its anchor."""
     for part in slices(batches, 64):
-        found, doc_ids, strings = [], [], []
+        anchor, doc_ids, start, n, strings = [], [], [], [], []
         for doc_id, text, wanted in zip(*(part.column(c).to_pylist() for c in ("doc_id", "data", "wanted"))):
-            for first, block in _blocks(_bytes(text), length):
-                columns, cut = _strings(block, first, np.array(wanted), length)
-                found.append(columns)
-                doc_ids.append(np.full(len(cut), doc_id))
-                strings += cut
-        if found:
-            common, digest, start, n = map(np.concatenate, zip(*found))
-            yield pa.RecordBatch.from_arrays(
-                [_signed(common), _signed(digest), pa.array(np.concatenate(doc_ids)), pa.array(start), pa.array(n.astype(np.int32)),
-                 pa.array(strings, pa.binary())], names=["common", "digest", "doc_id", "start", "n", "string"])
+            for x in wanted:
+                anchor.append(x["anchor"])
+                doc_ids.append(doc_id)
+                start.append(x["start"])
+                n.append(x["n"])
+                strings.append(text[x["start"]:x["start"] + x["n"] + length - 1])
+        yield pa.RecordBatch.from_arrays([pa.array(anchor, pa.int64()), pa.array(doc_ids, pa.int64()), pa.array(start, pa.int64()),
+                                          pa.array(n, pa.int32()), pa.array(strings, pa.binary())],
+                                         names=["anchor", "doc_id", "start", "n", "string"])
 
 
 def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Burrows-Wheeler transform of several strings, and the place of each of its suffixes in their concatenation.
 
-    Every string ends in an end mark, 0, and symbols are bytes plus 1.  End marks are ordered
-    by string, so a comparison never runs on into the next string.
+    Every string ends in an end mark, 0, and symbols are bytes plus 1, which fits a byte as UTF-8 has
+    no 255.  End marks are ordered by string, so a comparison never runs on into the next string.
     """
     size = np.array([len(s) + 1 for s in strings])
     ends = np.cumsum(size) - 1
@@ -171,46 +165,55 @@ def transform(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         behind = np.zeros(len(text), dtype=np.int64)
         behind[:-reach] = rank[reach:] + 1
         key = rank * (int(rank.max()) + 2) + behind
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         new = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
         rank = np.empty_like(new)
         rank[order] = new
         if new[-1] == len(text) - 1:
             break
         reach *= 2
-    symbols = np.where(inside, text - len(strings) + 1, 0).astype(np.uint16)
+    symbols = np.where(inside, text - len(strings) + 1, 0).astype(np.uint8)
     return symbols[order - 1], order
 
 
-def merge(transforms: list[np.ndarray], strings: list[int], depth: int) -> tuple[np.ndarray, np.ndarray]:
+def merge(transforms: list[np.ndarray], strings: list[int], depth: int,
+          row: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Interleave of several transforms by the first ``depth`` symbols of their suffixes.
 
-    Returns the shard that each merged suffix comes from, whose own order stays, and whether
+    Returns each merged suffix's row in the transforms laid end to end, and whether
     it differs from the one before within ``depth`` symbols.  Each round moves every suffix behind
-    its preceding symbol, which refines the interleave by one symbol.
+    its preceding symbol, which refines the interleave by one symbol.  With ``row``, only the suffixes
+    that lie ``depth`` symbols before those rows take part; no string may end in between.
     """
-    shard = np.repeat(np.arange(len(transforms), dtype=np.uint16), [len(t) for t in transforms])
-    symbols, ends = np.concatenate(transforms), sum(strings)
-    end_shard = np.repeat(np.arange(len(strings), dtype=np.uint16), strings)
-    new = np.zeros(len(shard), dtype=bool)
+    begins = np.cumsum([0, *map(len, transforms)])[:-1]
+    symbols = np.concatenate(transforms)
+    longer = np.empty(len(symbols), dtype=np.int32)
+    for begin, own in zip(begins, transforms):
+        # Suffixes that take the same symbol in front keep their order.
+        longer[begin + np.argsort(own, kind="stable")] = np.arange(begin, begin + len(own), dtype=np.int32)
+    end_marks = np.concatenate([np.arange(b, b + n, dtype=np.int32) for b, n in zip(begins, strings)])
+    row = np.arange(len(symbols), dtype=np.int32) if row is None else row.astype(np.int32)
+    new = np.zeros(len(row), dtype=bool)
     new[:1] = True
-    before = np.empty_like(symbols)
     for _ in range(depth):
-        before[np.argsort(shard, kind="stable")] = symbols
+        before = symbols[row]
         order = np.argsort(before, kind="stable")
         block, symbol = np.cumsum(new, dtype=np.int32)[order], before[order]
-        shard = shard[order]
-        new[1:] = (block[1:] != block[:-1]) | (symbol[1:] != symbol[:-1])
+        row = longer[row[order]]
+        np.not_equal(block[1:], block[:-1], out=new[1:])
+        new[1:] |= symbol[1:] != symbol[:-1]
         # End marks keep the order of the strings and all differ.
-        shard[:ends], new[:ends + 1] = end_shard, True
-    return shard, new
+        ends = int(np.searchsorted(symbol, 1))
+        row[:ends], new[:ends + 1] = end_marks[:ends], True
+    return row, new
 
 
 def _later_windows(batches, length: int):
-    """Windows of a partition's strings that occur earlier, as ``doc_id, start, n``."""
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    """Windows of a partition's pieces that occur earlier, as ``doc_id, start, n``."""
+    found = [batch for batch in batches if batch.num_rows]
+    if not found:
         return
+    table = pa.Table.from_batches(found)
     transforms, counts, string, offset = [], [], [], []
     for first in range(0, table.num_rows, SHARD):
         strings = table.column("string").slice(first, SHARD).to_pylist()
@@ -221,36 +224,25 @@ def _later_windows(batches, length: int):
         counts.append(len(strings))
         string.append(own + first)
         offset.append(order - np.concatenate([[0], ends])[own])
-    shard, new = merge(transforms, counts, length)
-    at = np.argsort(shard, kind="stable")
-    string_of, offset_of = np.empty(len(at), dtype=np.int64), np.empty(len(at), dtype=np.int64)
-    string_of[at], offset_of[at] = np.concatenate(string), np.concatenate(offset)
-    block = np.cumsum(new)
+    string, offset = np.concatenate(string), np.concatenate(offset)
     n, doc_id, start = (table.column(c).to_numpy() for c in ("n", "doc_id", "start"))
-    window = offset_of < n[string_of]
-    block, doc_id, start = block[window], doc_id[string_of[window]], (start[string_of] + offset_of)[window]
+    row, new = merge(transforms, counts, length, np.flatnonzero((offset >= length) & (offset < length + n[string])))
+    string, offset, block = string[row], offset[row], np.cumsum(new)
+    doc_id, start = doc_id[string], start[string] + offset
     order = np.lexsort((start, doc_id, block))
     later = order[1:][block[order][1:] == block[order][:-1]]
     yield pa.RecordBatch.from_arrays([pa.array(doc_id[later]), pa.array(start[later]),
                                       pa.array(np.ones(len(later), dtype=np.int32))], names=["doc_id", "start", "n"])
 
 
-def _firsts(rows: DataFrame, keys: list[str], *more: str) -> DataFrame:
-    """The first occurrence among rows with equal keys, and how many there are."""
-    return (rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "start", "n", *more)).alias("first"), F.count("*").alias("held")))
-
-
-def _later(rows: DataFrame, firsts: DataFrame, keys: list[str]) -> DataFrame:
-    """All but the first of the rows with equal keys."""
-    return (rows.join(firsts.filter("held > 1").select(*keys, "first.doc_id", "first.start")
-                      .toDF(*keys, "_doc_id", "_start"), keys)
-            .filter("doc_id <> _doc_id or start <> _start").select("doc_id", "start", "n"))
-
-
-def _several(firsts: DataFrame, key: str) -> DataFrame:
-    """First occurrences whose key belongs to different ones, with their number."""
-    counts = firsts.groupBy(key).agg(F.count("*").alias("different")).filter("different > 1")
-    return firsts.join(counts, key).select(key, "different", "first.*")
+def _later_of_many(pieces: DataFrame, length: int) -> DataFrame:
+    """The same as :func:`_later_windows` for pieces of any number, by the hash of each window."""
+    window = F.substring("string", F.col("at") + 1, F.lit(length))
+    single = (pieces.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
+              .select("doc_id", (F.col("start") + F.col("at")).alias("start"), *key_hashes(window)))
+    first = single.groupBy("a", "b").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("held")).filter("held > 1")
+    return (single.join(first, ["a", "b"]).filter(F.struct("doc_id", "start") != F.col("first"))
+            .select("doc_id", "start", F.lit(1).alias("n")))
 
 
 def _with_ids(texts: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -267,30 +259,29 @@ def repeated_windows(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     bytes of one text; it occurs earlier if a text of smaller ``doc_id``, or the same text
     further left, holds the same bytes.
     """
-    if length <= GRAM + STARTS:
-        raise ValueError(f"windows must be longer than {GRAM + STARTS} bytes")
+    if length <= GRAM:
+        raise ValueError(f"windows must be longer than {GRAM} bytes")
     twice = cut_lineage(texts.select("data").mapInArrow(partial(_anchor_batches, length=length), "a long")
                         .groupBy("a").count().filter("count > 1").select("a"))
     bits = encode(twice.withColumn("b", F.col("a")), twice.count())
-    pieces = cut_lineage(texts.mapInArrow(partial(_piece_batches, length=length, repeated=bits), _PIECE))
-    firsts = _firsts(pieces, ["anchor", "digest"])
-    wanted = _several(firsts, "anchor").groupBy("doc_id").agg(F.collect_list("start").alias("wanted"))
+    found = texts.mapInArrow(partial(_piece_batches, length=length, repeated=bits),
+                             "anchor long, digest long, doc_id long, start long, n int, copy long")
+    # Copies that one task sees are already known for such and get keys of their own, which spreads large groups.
+    place = F.row_number().over(Window.partitionBy("anchor", "digest", "copy").orderBy("doc_id", "start"))
+    pieces = stored(found.withColumn("first", (F.col("copy") == 0) & (place == 1)).select("anchor", "doc_id", "start", "n", "first"))
+    firsts = pieces.filter("first")
+    several = firsts.groupBy("anchor").agg(F.count("*").alias("different")).filter("different > 1")
+    wanted = (firsts.join(several, "anchor").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("anchor", "start", "n")).alias("wanted")))
     looked_at, _ = _with_ids(texts, cut_lineage(wanted))
-    strings = cut_lineage(looked_at.filter("wanted is not null").mapInArrow(
-        partial(_string_batches, length=length),
-        "common long, digest long, doc_id long, start long, n int, string binary"))
-    different = _firsts(strings, ["common", "digest"], "string")
-    compared = cut_lineage(_several(different, "common"))
-    few, many = compared.filter(F.col("different") <= MANY), compared.filter(F.col("different") > MANY)
-    tasks = -(-few.count() // MERGED) or 1
-    merged = (few.repartition(tasks, "common").select("doc_id", "start", "n", "string")
+    different = stored(looked_at.filter("wanted is not null").mapInArrow(
+        partial(_wanted_batches, length=length), "anchor long, doc_id long, start long, n int, string binary"))
+    crowded = several.filter(F.col("different") > MANY)
+    tasks = -(-different.count() // MERGED) or 1
+    merged = (different.join(crowded, "anchor", "left_anti").repartition(tasks, "anchor")
               .mapInArrow(partial(_later_windows, length=length), "doc_id long, start long, n int"))
-    single = (many.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("n") - 1)))
-              .select("doc_id", (F.col("start") + F.col("at")).alias("start"), F.lit(1).alias("n"),
-                      F.sha2(F.substring("string", F.col("at") + 1, F.lit(length)), 256).alias("window")))
-    return (_later(pieces, firsts, ["anchor", "digest"])
-            .union(_later(strings, different, ["common", "digest"]))
-            .union(merged).union(_later(single, _firsts(single, ["window"]), ["window"])))
+    return (pieces.filter("not first").select("doc_id", "start", "n").union(merged)
+            .union(_later_of_many(different.join(crowded, "anchor", "left_semi"), length)))
 
 
 def _texts(docs: DataFrame) -> DataFrame:

@@ -82,8 +82,10 @@ def test_windows_across_blocks(spark, monkeypatch):
 def test_merged_transforms_are_sorted_by_their_first_symbols(shards, depth):
     """The interleave gives all suffixes in order, with a boundary wherever neighbours differ."""
     parts = [transform(s) for s in shards]
-    shard, new = merge([p[0] for p in parts], [len(s) for s in shards], depth)
-    taken, suffixes, number = [0] * len(shards), [], 0
+    rows, new = merge([p[0] for p in parts], [len(s) for s in shards], depth)
+    places = [(k, start) for k, p in enumerate(parts) for start in p[1]]
+    assert sorted(rows) == list(range(len(places)))
+    suffixes, number = [], 0
     texts = []
     for s in shards:
         text = []
@@ -91,9 +93,7 @@ def test_merged_transforms_are_sorted_by_their_first_symbols(shards, depth):
             text += [(1, b) for b in string] + [(0, number)]
             number += 1
         texts.append(text)
-    for k in shard:
-        start = parts[k][1][taken[k]]
-        taken[k] += 1
+    for k, start in (places[r] for r in rows):
         suffix = texts[k][start:]
         stop = next(i for i, x in enumerate(suffix) if x[0] == 0)
         suffixes.append(tuple(suffix[:stop + 1][:depth]))
