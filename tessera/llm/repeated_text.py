@@ -37,9 +37,9 @@ LENGTH = 100
 GRAM = 50
 MANY = 2000
 #: Pieces whose suffixes are sorted together, and pieces that one task merges, at 125 bytes each on average.
-SHARD, MERGED = 4096, 25_000
+SHARD, MERGED = 4096, 8_000
 #: Pieces among which a task looks for copies before it passes them on.
-_LOOKED_AT = 1_000_000
+_LOOKED_AT = 200_000
 
 _BLOCK = 1 << 20
 _BYTE = np.random.default_rng(20250117).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -222,8 +222,8 @@ def _later_windows(batches, length: int):
         own = np.searchsorted(ends, order, side="right")
         transforms.append(symbols)
         counts.append(len(strings))
-        string.append(own + first)
-        offset.append(order - np.concatenate([[0], ends])[own])
+        string.append((own + first).astype(np.int32))
+        offset.append((order - np.concatenate([[0], ends])[own]).astype(np.int32))
     string, offset = np.concatenate(string), np.concatenate(offset)
     n, doc_id, start = (table.column(c).to_numpy() for c in ("n", "doc_id", "start"))
     row, new = merge(transforms, counts, length, np.flatnonzero((offset >= length) & (offset < length + n[string])))
