@@ -73,5 +73,5 @@ def polygonize(pieces: DataFrame):
     cut = per_piece.filter(F.col("n") == 1).select("pid")
     cut_edges = kept.join(cut, "pid", "left_semi")
     faces_src = kept.join(cut, "pid", "left_anti")
-    faces = canonical_rings(_half_edges(faces_src).drop("pid"), ["g"], split_pinches=False).drop("g")
+    faces = canonical_rings(_half_edges(faces_src).drop("pid"), ["g"]).drop("g")
     return faces, dangles, cut_edges

@@ -7,6 +7,8 @@ segment tables, and aggregates back per shape or per layer.
 
 from __future__ import annotations
 
+import json
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -376,54 +378,84 @@ def _member_key(p):
     return F.struct(rank.alias("c"), seq.alias("s"))
 
 
+def _collection_batches(batches):
+    """Members of collections in one list that compares like nested lists: each list of members ends in a mark below all classes."""
+    def flat(rank, form):
+        if CLASS_ORDER[rank] in ("Point", "LineString", "Polygon"):
+            return [{"c": rank, "s": [{"x": x, "y": y} for x, y in form]}]
+        return [{"c": rank, "s": []}, *(m for k in dict.fromkeys(form) for m in flat(*k)), {"c": -1, "s": []}]
+
+    for b in batches:
+        d = b.to_pydict()
+        keys = [flat(*_members(json.loads(n), iter(p), _as_stored))[1:-1] for n, p in zip(d["nesting"], d["parts"])]
+        kind = pa.list_(pa.struct([("c", pa.int32()), ("s", pa.list_(pa.struct([("x", pa.float64()), ("y", pa.float64())])))]))
+        yield pa.RecordBatch.from_arrays([pa.array(d["shape_id"], pa.int64()), b.column("_c"), b.column("_e"), pa.array(keys, kind)],
+                                         names=["shape_id", "_c", "_e", "_k"])
+
+
 def sort_layer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank 1..n of every shape in geometry order (class, empties first, vertices, then id)."""
-    layer = _layer(spark, tables_dir)
+    return sorted_shapes(_layer(spark, tables_dir))
+
+
+def sorted_shapes(layer: DataFrame) -> DataFrame:
     cls = F.array_position(F.array(*[F.lit(c) for c in CLASS_ORDER]), F.col("geom_type"))
     members = F.array_distinct(F.array_sort(F.transform("parts", _member_key)))
-    keyed = layer.select("shape_id", cls.alias("_c"), (~F.col("is_empty")).alias("_e"), members.alias("_k"))
+    layer = layer.withColumns({"_c": cls, "_e": ~F.col("is_empty")})
+    nested = F.col("geom_type") == "GeometryCollection"
+    keyed = layer.filter(~nested).select("shape_id", "_c", "_e", members.alias("_k")).union(
+        layer.filter(nested).select("shape_id", "_c", "_e", "nesting", "parts").mapInArrow(
+            _collection_batches, "shape_id long, _c long, _e boolean, _k array<struct<c: int, s: array<struct<x: double, y: double>>>>"))
     ranked = dense_index(keyed, [], ["_c", "_e", "_k", "shape_id"])
     return ranked.select("shape_id", (F.col("_idx") + 1).alias("rank"))
 
 
-def _normal_batches(batches):
-    def ring_norm(r, clockwise):
-        pts = [(v["x"], v["y"]) for v in r][:-1]
-        if not pts:
-            return ()
-        area = sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(pts, pts[1:] + pts[:1]))
-        if (area > 0) == clockwise:
-            pts = pts[::-1]
-        k = min(range(len(pts)), key=lambda i: pts[i])
-        pts = pts[k:] + pts[:k]
-        return tuple(pts + [pts[0]])
-
-    def line_norm(r):
-        pts = tuple((v["x"], v["y"]) for v in r)
-        for i in range(len(pts) // 2 + 1):
-            a, b = pts[i], pts[len(pts) - 1 - i]
-            if a != b:
-                return pts[::-1] if b < a else pts
-        return pts
-
-    def member(p):
-        if p["type"] == "Point":
-            return (0, tuple((v["x"], v["y"]) for r in p["rings"] for v in r))
-        if p["type"] == "LineString":
-            return (2, line_norm(p["rings"][0]) if p["rings"] else ())
-        if not p["rings"]:
-            return (4, ())
-        holes = sorted(ring_norm(r, False) for r in p["rings"][1:])
-        return (4, (ring_norm(p["rings"][0], True), *holes))
+def _ring_norm(points, clockwise):
+    points = points[:-1]
+    area = sum(a[0] * b[1] - b[0] * a[1] for a, b in zip(points, points[1:] + points[:1]))
+    if (area > 0) == clockwise:
+        points = points[::-1]
+    k = min(range(len(points)), key=points.__getitem__)
+    return (*points[k:], *points[:k + 1])
+
 
+def _line_norm(points):
+    for a, b in zip(points, points[::-1]):
+        if a != b:
+            return tuple(points[::-1] if b < a else points)
+    return tuple(points)
+
+
+def _normal(gtype, rings):
+    if gtype == "Polygon":
+        return (_ring_norm(rings[0], True), *sorted(_ring_norm(r, False) for r in rings[1:]))
+    return _line_norm(rings[0]) if gtype == "LineString" else tuple(rings[0])
+
+
+def _as_stored(gtype, rings):
+    return tuple(rings[0])
+
+
+def _members(nesting, leaves, form):
+    """``class, form`` of a shape with sorted members; ``leaves`` gives its points, lines and polygons in order."""
+    gtype, inner = nesting
+    rank = CLASS_ORDER.index(gtype)
+    if gtype == "GeometryCollection":
+        return rank, tuple(sorted(_members(n, leaves, form) for n in inner))
+    if gtype.startswith("Multi"):
+        return rank, tuple(sorted(_members([gtype[5:], 0], leaves, form) for _ in range(inner)))
+    # Adding 0 makes a negative zero equal to zero.
+    rings = [[(v["x"] + 0.0, v["y"] + 0.0) for v in r] for r in (next(leaves, None) or {"rings": []})["rings"] if r]
+    return rank, form(gtype, rings) if rings else ()
+
+
+def _normal_batches(batches):
     for b in batches:
         d = b.to_pydict()
         keys = []
-        for gtype, parts in zip(d["geom_type"], d["parts"]):
-            ms = [member(p) for p in parts]
-            if gtype not in ("Point", "LineString", "Polygon"):
-                ms = sorted(ms)
-            keys.append(gtype + repr(ms))
+        for gtype, nesting, parts in zip(d["geom_type"], d["nesting"], d["parts"]):
+            empty = not any(r for p in parts for r in p["rings"])
+            keys.append(gtype if empty else repr(_members(json.loads(nesting), iter(parts), _normal)))
         yield pa.RecordBatch.from_arrays([pa.array(d["shape_id"], pa.int64()), pa.array(keys, pa.string())],
                                          names=["shape_id", "key"])
 
@@ -434,7 +466,7 @@ def distinct_shapes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_shapes_of(layer: DataFrame) -> DataFrame:
-    keyed = layer.select("shape_id", "geom_type", "parts").mapInArrow(
+    keyed = layer.select("shape_id", "geom_type", "nesting", "parts").mapInArrow(
         _normal_batches, "shape_id bigint, key string")
     return keyed.groupBy("key").agg(F.min("shape_id").alias("shape_id"), F.count("*").alias("copies"),
                                     F.sort_array(F.collect_list("shape_id")).alias("shape_ids")).drop("key")

@@ -189,7 +189,8 @@ def _parsed(srid, parts, nesting):
     if gtype in ("Point", "LineString", "Polygon") and not parts[0][2]:
         parts, members = [], 0
     has_z = any(v[2] is not None for _, _, rings in parts for ring in rings for v in ring)
-    return gtype, srid, has_z, members if isinstance(members, int) else len(members), parts, nesting
+    empty = not any(ring for _, _, rings in parts for ring in rings)
+    return gtype, srid, has_z, 0 if empty else members if isinstance(members, int) else len(members), parts, nesting
 
 
 def parse_wkt(text: str):

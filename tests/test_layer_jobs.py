@@ -317,3 +317,37 @@ def test_functions_of_vertices_rings_and_parts(spark, tmp_path):
     cut = J.map_layer(layer, lambda r: F.slice(r, 1, 2), each="ring").first()
     assert (cut.xmax, cut.ymin, cut.num_points) == (3, 2, 2)
     assert J.map_layer(layer, lambda p: p.withField("type", F.lit("Point")), each="part").first().parts[0].type == "Point"
+
+
+def _imported(spark, wkts):
+    rows = [(i, "mixed", 0, t, None) for i, t in enumerate(wkts)]
+    return LY.accepted(LY.parse_shapes(spark.createDataFrame(rows, "shape_id bigint, layer string, srid int, wkt string, wkb binary")))
+
+
+def test_equal_rings_have_equal_order(spark):
+    found = Q.first_defects(_imported(spark, [
+        "MULTIPOLYGON (((0 0, 0 4, 4 4, 4 0, 1 2, 0 0)), ((0 0, 4 0, 4 4, 0 4, 1 2, 0 0)))",
+        "MULTIPOLYGON (((0 0, 0 4, 4 4, 4 0, 1 2, 0 0)), ((4 4, 0 4, 0 0, 1 2, 4 0, 4 4)))"]))
+    assert {r.shape_id: r.code for r in found.collect()} == {0: 5, 1: 8}
+
+
+def test_equal_shapes_are_equal_in_type_and_position(spark):
+    groups = [["POINT (0 1)", "POINT (-0 1)"], ["MULTIPOINT EMPTY", "MULTIPOINT (EMPTY)"], ["GEOMETRYCOLLECTION (POINT (1 1))"],
+              ["GEOMETRYCOLLECTION (MULTIPOINT ((1 1)))"], ["GEOMETRYCOLLECTION (GEOMETRYCOLLECTION (POINT (1 1)))"],
+              ["MULTILINESTRING ((0 0, 1 1), (5 5, 4 4))", "MULTILINESTRING ((4 4, 5 5), (1 1, 0 0))"], ["LINESTRING (0 0, 1 1)", "LINESTRING (1 1, 0 0)"]]
+    wkts = [w for g in groups for w in g]
+    found = {tuple(r.shape_ids) for r in J.distinct_shapes_of(_imported(spark, wkts)).collect()}
+    assert found == {tuple(wkts.index(w) for w in g) for g in groups}
+
+
+def test_collections_compare_members_by_class(spark):
+    wkts = ["GEOMETRYCOLLECTION (MULTIPOINT ((0 0)))", "GEOMETRYCOLLECTION (POINT (5 5))", "GEOMETRYCOLLECTION (MULTIPOINT ((0 0), (1 1)))",
+            "GEOMETRYCOLLECTION (POINT (5 5), POINT (5 5), LINESTRING (0 0, 1 1))", "GEOMETRYCOLLECTION EMPTY", "POLYGON EMPTY",
+            "GEOMETRYCOLLECTION (MULTIPOINT ((0 0)), LINESTRING (0 0, 1 1))"]
+    ranks = {r.rank: r.shape_id for r in J.sorted_shapes(LY.with_summary(_imported(spark, wkts))).collect()}
+    assert [ranks[i] for i in range(1, 8)] == [5, 4, 1, 3, 0, 6, 2]
+
+
+def test_empty_shapes_have_no_members(spark):
+    layer = _imported(spark, ["MULTIPOINT (EMPTY)", "GEOMETRYCOLLECTION (POINT EMPTY, LINESTRING EMPTY)", "MULTIPOINT (EMPTY, 1 1)"])
+    assert {r.shape_id: r.num_parts for r in layer.collect()} == {0: 0, 1: 0, 2: 2}

@@ -152,3 +152,25 @@ def test_faces_tile_the_outline_where_lines_share_stretches(spark, tmp_path):
     assert sum(f.area for f in faces) == pytest.approx(144) and all(f.area > 0 for f in faces)
     # Three lines cut the box into seven faces; the small square fills the only hole.
     assert (len(faces), sum(f.num_holes for f in faces)) == (8, 1)
+
+
+def test_faces_that_touch_themselves_are_split(spark, tmp_path):
+    wkts = ["LINESTRING (0 0, 10 0, 10 10, 0 10, 0 0)", "LINESTRING (0 0, 3 1, 1 3, 0 0)"]
+    spark.createDataFrame(list(enumerate(wkts)), "road_id long, wkt string").write.parquet(str(tmp_path / "roads.parquet"))
+    faces = {tuple(r) for r in J.polygonize(spark, str(tmp_path)).collect()}
+    assert faces == {(0, 0, 0, 10, 96, 1), (0, 0, 1, 3, 4, 0)}
+
+
+def test_faces_beside_slanted_edges_get_no_false_holes(spark, tmp_path):
+    draw = random.Random(8)
+    wkts, area = [], 0
+    for k in range(12):
+        at = lambda x, y: (100 * k + x + draw.randrange(900) / 100, y + draw.randrange(900) / 100)
+        a, b, c, d = at(0, 0), at(30, 0), at(30, 30), at(0, 30)
+        text = lambda *p: "LINESTRING (" + ", ".join(f"{x} {y}" for x, y in p) + ")"
+        wkts += [text(a, b, c, d, a), text(a, c)]
+        area += sum(p[0] * q[1] - q[0] * p[1] for p, q in zip((a, b, c, d), (b, c, d, a))) / 2
+    spark.createDataFrame(list(enumerate(wkts)), "road_id long, wkt string").write.parquet(str(tmp_path / "roads.parquet"))
+    faces = J.polygonize(spark, str(tmp_path)).collect()
+    assert len(faces) == 24 and all(f.area > 0 and f.num_holes == 0 for f in faces)
+    assert sum(f.area for f in faces) == pytest.approx(area)
