@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
+from ..session import cut_lineage, stored
 
 
 def _both_ways(e: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     e = cut_lineage(edges.select("u", "v").filter(F.col("u") != F.col("v"))
                     .select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct())
     while True:
-        nxt = cut_lineage(_small_star(_large_star(e)))
+        nxt = stored(_small_star(_large_star(e)))
         canon = nxt.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
         prev = e.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
         changed = canon.exceptAll(prev).limit(1).count() + prev.exceptAll(canon).limit(1).count()

@@ -1,13 +1,15 @@
 """Faces of a noded line network.
 
-Pieces (lines already split wherever they meet) are deduplicated, dangles are
-peeled off round by round (a piece with an end no other piece touches), and
-every remaining segment becomes two half-edges.  Linking each half-edge to the
-sharpest right turn at its end traces the faces of the planar graph, each with
-its interior on the right; pieces whose two sides trace the same ring are cut
-edges and are removed before the faces are traced again.  Clockwise rings are
-bounded faces; counter-clockwise ones are the outlines of separate networks
-and become holes of the face around them.
+Every segment of the pieces (lines already split wherever they meet) becomes two
+half-edges.  Linking each half-edge to the sharpest right turn at its end traces
+the faces of the planar graph, each with its interior on the right.  A piece whose
+two sides trace the same ring lies on no cycle; it is removed before the faces are
+traced again.  Clockwise rings are bounded faces; counter-clockwise ones are the
+outlines of separate networks and become holes of the face around them.
+
+Of the removed pieces, dangles hang off the network and cut edges connect parts of
+it.  The ring around a removed piece passes all that lies beyond either side of it,
+so a running count along the ring tells them apart, however long the branches are.
 """
 
 from __future__ import annotations
@@ -16,34 +18,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .noding import crossings
 from .rect_union import canonical_rings
 from .rings import assemble_rings
 
 
-def _ends(pieces: DataFrame) -> DataFrame:
-    first, last = F.col("points")[0], F.element_at("points", -1)
-    return pieces.select("pid", F.struct(first["x"].alias("x"), first["y"].alias("y")).alias("a"),
-                         F.struct(last["x"].alias("x"), last["y"].alias("y")).alias("b"))
-
-
-def peel_dangles(pieces: DataFrame):
-    """Remove dangling pieces until none is left; returns (kept, dangles)."""
-    dangles = None
-    while True:
-        e = _ends(pieces)
-        deg = (e.select(F.col("a").alias("p")).unionByName(e.select(F.col("b").alias("p")))
-               .groupBy("p").count())
-        lone = deg.filter(F.col("count") == 1).select("p")
-        bad = (e.join(lone, e["a"] == lone["p"], "left_semi").select("pid")
-               .unionByName(e.join(lone, e["b"] == lone["p"], "left_semi").select("pid")).distinct())
-        bad = cut_lineage(bad)
-        if bad.limit(1).count() == 0:
-            return pieces, dangles
-        gone = pieces.join(bad, "pid", "left_semi")
-        dangles = gone if dangles is None else dangles.unionByName(gone)
-        pieces = cut_lineage(pieces.join(bad, "pid", "left_anti"))
-
-
 def _half_edges(pieces: DataFrame) -> DataFrame:
     pts = pieces.select("pid", F.posexplode("points").alias("i", "p"))
     w = Window.partitionBy("pid").orderBy("i")
@@ -58,20 +37,50 @@ def _half_edges(pieces: DataFrame) -> DataFrame:
     return he.withColumn("g", F.lit(0))
 
 
+def _acyclic(pieces: DataFrame):
+    """Pieces on no cycle: (``pid, open`` of each, and all half-edges with ``pid, lab, pos`` in their rings)."""
+    he = cut_lineage(_half_edges(pieces))
+    ends = ["x0", "y0", "x1", "y1"]
+    rings = assemble_rings(he.drop("pid"), ["g"], split_pinches=False)
+    sides = cut_lineage(he.join(rings.select(*ends, "lab", "pos"), ends).select("pid", "lab", "pos"))
+    same = sides.groupBy("pid").agg((F.min("lab") == F.max("lab")).alias("same")).filter("same").select("pid")
+    is_open = (F.col("points")[0] != F.element_at("points", -1)).alias("open")
+    return cut_lineage(pieces.join(same, "pid", "left_semi").select("pid", is_open)), sides
+
+
+def _hanging(acyclic: DataFrame, sides: DataFrame) -> DataFrame:
+    """``pid`` of the open acyclic pieces that have only such pieces beyond one of their ends."""
+    firm = F.coalesce(~F.col("open"), F.lit(True)).cast("long")
+    walk = sides.join(acyclic, "pid", "left").withColumn("firm", firm)
+    total = walk.groupBy("lab").agg(F.sum("firm").alias("total"))
+    passed = F.sum("firm").over(Window.partitionBy("lab").orderBy("pos"))
+    # A ring is a circle, so all of it and nothing of it are the same way.
+    at = F.pmod(F.col("passed"), F.greatest("total", F.lit(1)))
+    return (walk.withColumn("passed", passed).filter("firm = 0").join(total, "lab")
+            .groupBy("pid").agg((F.min(at) == F.max(at)).alias("hangs")).filter("hangs").select("pid"))
+
+
+def invalid_rings(faces: DataFrame) -> DataFrame:
+    """``part, ring`` of the rings with an edge that crosses another edge of its ring, or without area.
+
+    Exactly noded pieces give none; crossings rounded to doubles can bend an edge over its neighbour.
+    """
+    w = Window.partitionBy("part", "ring").orderBy("pos")
+    segs = faces.select("part", "ring", F.col("x").alias("x0"), F.col("y").alias("y0"), F.lead("x").over(w).alias("x1"),
+                        F.lead("y").over(w).alias("y1")).filter("x1 is not null")
+    flat = (segs.groupBy("part", "ring").agg(F.sum(F.col("x0") * F.col("y1") - F.col("x1") * F.col("y0")).alias("area"))
+            .filter("area = 0").select("part", "ring"))
+    return crossings(cut_lineage(segs), ["part", "ring"]).select("part", "ring").unionByName(flat).distinct()
+
+
 def polygonize(pieces: DataFrame):
     """Faces of noded pieces (columns pid, points); returns (faces, dangles, cut_edges).
 
     ``faces`` has part, ring, pos, x, y rows of each face (shell clockwise,
     holes counter-clockwise).
     """
-    kept, dangles = peel_dangles(pieces)
-    he = _half_edges(kept)
-    rings = assemble_rings(he.drop("pid"), ["g"], split_pinches=False)
-    lab = rings.select("x0", "y0", "x1", "y1", "lab")
-    tagged = he.join(lab, ["x0", "y0", "x1", "y1"])
-    per_piece = tagged.groupBy("pid").agg(F.count_distinct("lab").alias("n"), F.count("*").alias("c"))
-    cut = per_piece.filter(F.col("n") == 1).select("pid")
-    cut_edges = kept.join(cut, "pid", "left_semi")
-    faces_src = kept.join(cut, "pid", "left_anti")
-    faces = canonical_rings(_half_edges(faces_src).drop("pid"), ["g"]).drop("g")
-    return faces, dangles, cut_edges
+    acyclic, sides = _acyclic(pieces)
+    faces = canonical_rings(_half_edges(pieces.join(acyclic, "pid", "left_anti")).drop("pid"), ["g"]).drop("g")
+    hanging = _hanging(acyclic, sides)
+    return (faces, pieces.join(hanging, "pid", "left_semi"),
+            pieces.join(acyclic, "pid", "left_semi").join(hanging, "pid", "left_anti"))

@@ -295,8 +295,8 @@ def polygonize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def polygonize_side_tables(spark: SparkSession, tables_dir: str):
-    """The dangles and cut edges set aside by polygonize, as (pid, points) tables."""
-    from ..operators.polygonize import polygonize as faces_of
+    """What polygonize sets aside: dangles and cut edges as (pid, points), invalid rings as (part, ring)."""
+    from ..operators.polygonize import invalid_rings, polygonize as faces_of
     from ..session import cut_lineage
-    _, dangles, cut_edges = faces_of(cut_lineage(_network_pieces(spark, tables_dir)))
-    return dangles, cut_edges
+    faces, dangles, cut_edges = faces_of(cut_lineage(_network_pieces(spark, tables_dir)))
+    return dangles, cut_edges, invalid_rings(cut_lineage(faces))

@@ -44,8 +44,10 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` written as Parquet in the checkpoint folder and read back.
 
     Like :func:`cut_lineage`, but columns are encoded and compressed, which takes a fraction of the
-    disk for large tables.  The files stay until the folder is cleared.
+    disk for large tables.  Loops that join a table with itself need it: a checkpoint keeps Spark's
+    estimate of the size, which such a join squares, so that after some twenty rounds the number
+    alone takes minutes to multiply.  The files stay until the folder is cleared.
     """
     path = f"{ensure_checkpoint_dir(df.sparkSession)}/table-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -12,6 +12,7 @@ from tessera.functions.crossing import with_segment_meeting
 from tessera.operators import network as N
 from tessera.operators.simplify import douglas_peucker
 from tessera.operators.snap_rounding import snap_round
+from tessera.operators.polygonize import invalid_rings
 from tessera.plans import road_jobs as J
 from tessera.plans import road_sql as S
 from tessera.sources import lines as L
@@ -174,3 +175,25 @@ def test_faces_beside_slanted_edges_get_no_false_holes(spark, tmp_path):
     faces = J.polygonize(spark, str(tmp_path)).collect()
     assert len(faces) == 24 and all(f.area > 0 and f.num_holes == 0 for f in faces)
     assert sum(f.area for f in faces) == pytest.approx(area)
+
+
+def test_branches_and_links_between_blocks_are_told_apart(spark, tmp_path):
+    # Two blocks joined by a path of two lines, with a branch off the path, one inside a block and a lone tree.
+    wkts = ["LINESTRING (0 0, 4 0, 4 4, 0 4, 0 0)", "LINESTRING (10 0, 14 0, 14 4, 10 4, 10 0)", "LINESTRING (4 0, 7 1)", "LINESTRING (7 1, 10 0)",
+            "LINESTRING (7 1, 7 5)", "LINESTRING (7 5, 6 6)", "LINESTRING (7 5, 8 6)", "LINESTRING (0 0, 1 1, 2 1)", "LINESTRING (20 0, 21 0)",
+            "LINESTRING (21 0, 22 3)", "LINESTRING (21 0, 22 -3)"]
+    spark.createDataFrame(list(enumerate(wkts)), "road_id long, wkt string").write.parquet(str(tmp_path / "roads.parquet"))
+    dangles, cut_edges, invalid = J.polygonize_side_tables(spark, str(tmp_path))
+    ends = lambda table: {tuple(sorted([tuple(r.points[0]), tuple(r.points[-1])])) for r in table.collect()}
+    assert ends(cut_edges) == {((4, 0), (7, 1)), ((7, 1), (10, 0))}
+    assert ends(dangles) == {((7, 1), (7, 5)), ((6, 6), (7, 5)), ((7, 5), (8, 6)), ((0, 0), (2, 1)), ((20, 0), (21, 0)), ((21, 0), (22, 3)),
+                             ((21, 0), (22, -3))}
+    assert invalid.count() == 0
+    assert sorted(r.area for r in J.polygonize(spark, str(tmp_path)).collect()) == [16, 16]
+
+
+def test_rings_that_cross_themselves_are_invalid(spark):
+    corners = {(0, 0): [(0, 0), (0, 2), (2, 2), (2, 0), (0, 0)], (1, 0): [(0, 0), (2, 2), (2, 0), (0, 3), (0, 0)], (2, 0): [(0, 0), (1, 1), (0, 0)]}
+    rows = [(*k, i, float(x), float(y)) for k, c in corners.items() for i, (x, y) in enumerate(c)]
+    faces = spark.createDataFrame(rows, "part int, ring int, pos int, x double, y double")
+    assert {tuple(r) for r in invalid_rings(faces).collect()} == {(1, 0), (2, 0)}
