@@ -110,3 +110,16 @@ SELECT sighting_id, k.pos::INTEGER AS pos,
        x + r * cos(2 * pi() * (k.pos % 100) / 100.0) AS x,
        y + r * sin(2 * pi() * (k.pos % 100) / 100.0) AS y
 FROM s, (SELECT unnest(range(101)) AS pos) k"""
+
+DEVICE_ENCOUNTERS_SQL = """
+with fixes as (select distinct sighting_id, device_id, ts, x, y from sightings where isfinite(x) and isfinite(y) and (x <> 0 or y <> 0)),
+contacts as (
+  select a.device_id as device_a, b.device_id as device_b, greatest(a.ts, b.ts) as ts, sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2) as distance
+  from fixes a join fixes b on a.device_id < b.device_id and b.x between a.x - 100 and a.x + 100
+  where abs(epoch_us(a.ts) - epoch_us(b.ts)) <= 3600000000 and sqrt((a.x - b.x) ** 2 + (a.y - b.y) ** 2) <= 100),
+runs as (select *, case when epoch_us(ts) - epoch_us(lag(ts) over w) <= 3600000000 then 0 else 1 end as begins
+  from contacts window w as (partition by device_a, device_b order by ts)),
+numbered as (select *, sum(begins) over (partition by device_a, device_b order by ts) as n from runs)
+select device_a, device_b, min(ts) as started, max(ts) as ended, count(*) as contacts, min(distance) as distance
+from numbered group by device_a, device_b, n
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.crossing import meeting_from_orientations, with_orientations
-from ..session import cut_lineage
+from ..session import cut_lineage, stored
 from ..functions.segments import nearest_on_segment
 from ..grid import box_pairs
 from ..operators import network as N
@@ -14,6 +14,7 @@ from ..operators import routes as RT
 from ..operators.intervals import interval_pairs
 from ..operators.simplify import simplify_lines
 from ..operators.snap_rounding import snap_round
+from ..operators.trails import trails
 from ..sources import lines as L
 from ..sources import tables as T
 
@@ -211,6 +212,19 @@ def sequence_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("component", "lines", "odd_nodes", (F.col("odd_nodes").isin(0, 2) & (F.col("pieces") == 1)).alias("sequenceable")))
 
 
+def road_trails(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of every sequenceable component, ordered and oriented so that one trail uses each of them once.
+
+    ``reversed`` lines are run from their last vertex to their first.
+    """
+    comp = sequence_lines(spark, tables_dir).filter("sequenceable").select("component")
+    v = _vertices(spark, tables_dir)
+    roads = N.road_components(v).join(comp, "component")
+    ends = N.line_ends(v).join(roads, "road_id").select(
+        F.col("component").alias("comp"), F.struct("road_id", "part").alias("line"), "end", "x", "y")
+    return trails(stored(ends)).select(F.col("comp").alias("component"), "seq", "line.road_id", "line.part", "reversed")
+
+
 def simplify_roads(spark: SparkSession, tables_dir: str, tolerance: float = 5.0) -> DataFrame:
     """Douglas-Peucker simplification of every road line."""
     return simplify_lines(_vertices(spark, tables_dir), ["road_id", "part"], tolerance)

@@ -1,9 +1,12 @@
 """Point and sighting jobs against brute-force SQL and hand-built point sets."""
 
+import datetime
 import itertools
 import math
+import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tessera.operators import hull as H
@@ -24,6 +27,7 @@ CASES = [
     (J.headings_and_turns, S.HEADINGS_AND_TURNS_SQL),
     (J.track_lengths_by_day, S.TRACK_LENGTHS_BY_DAY_SQL),
     (J.make_circles, S.MAKE_CIRCLES_SQL),
+    (J.device_encounters, S.DEVICE_ENCOUNTERS_SQL),
 ]
 
 
@@ -146,3 +150,18 @@ def test_minimum_width(spark):
                                "g int, x double, y double")
     got = {r.g: r.width for r in H.minimum_width(df, ["g"]).collect()}
     assert got == {1: 3.0, 2: 0.0}
+
+
+def test_encounters_equal_all_pairs_in_sql(spark, tmp_path):
+    draw = random.Random(3)
+    start = datetime.datetime(2026, 3, 1, tzinfo=datetime.timezone.utc)
+    rows = [(k, draw.randrange(6), start + datetime.timedelta(minutes=10 * draw.randrange(300)), 50. * draw.randrange(-6, 6), 50. * draw.randrange(4))
+            for k in range(400)]
+    # Repeated rows, fixes exactly at the limits, far and missing positions.
+    rows += rows[:30] + [(900, 8, start, 1e9, 5.), (901, 9, start + datetime.timedelta(hours=1), 1e9 + 100, 5.), (902, 9, start, None, 5.),
+                         (903, 8, start, float("inf"), 5.), (904, 9, start, float("inf"), 5.)]
+    table = spark.createDataFrame(rows, "sighting_id long, device_id long, ts timestamp, x double, y double").toArrow()
+    pq.write_table(table, tmp_path / "sightings.parquet")
+    found = J.device_encounters(spark, str(tmp_path))
+    assert found.filter("device_a = 8").count() == 1
+    assert_same(found, S.DEVICE_ENCOUNTERS_SQL, str(tmp_path))
