@@ -3,7 +3,8 @@
 An SPDX tag settles the licence.  Else every line of a file, every sentence that runs over
 several lines, and a licence file as a whole are compared with known notices by the cosine
 of sparse TF-IDF vectors; only a notice whose licence name and version the text holds can
-match.  A file without a notice of its own takes the licence of the nearest directory
+match.  A notice that offers or joins several licences gives all of them, as in ``GPL-2.0 OR MIT``,
+and one that denies a licence gives none.  A file without a notice of its own takes the licence of the nearest directory
 above it that has a licence file.
 """
 
@@ -69,7 +70,9 @@ NOTICES = [
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     *[(f"{short}-{v}", text) for short, title, versions in _GNU for v in versions for text in (
         f"This work is licensed under the GNU {title}, version {v}.", f"GNU {title} Version {v}", f"Released under the {short} v{v}",
-        "This program is free software: " + _GPL.format(title, v), "This library is free software; " + _GPL.format(title, v))],
+        "This program is free software: " + _GPL.format(title, v), "This library is free software; " + _GPL.format(title, v),
+        f"GNU {title} version {v} only", "This program is free software; you can redistribute it and/or modify it under the terms of the "
+        f"GNU {title} version {v} as published by the Free Software Foundation.")],
     *[(name, text) for name, title in _TITLES for text in (f"Licensed under the {title}.", title)],
     *[(f"CC-{kind}-{v}", text) for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
       for v in ("1.0", "2.0", "2.5", "3.0", "4.0") for text in (
@@ -85,6 +88,8 @@ _VERSION = re.compile(r"[1-9](?:\.[1-9])?")
 #: Words that a text must have if the notice has them, as it must the version.
 _NAMES = {"license", "mit", "isc", "apache", "bsd", "mpl", "epl", "eupl", "cddl", "boost", "artistic", "zlib", "unlicense", "cc0", "gpl", "lgpl", "agpl",
           "permission", "granted", "redistribution", "unencumbered"}
+#: Words that name a licence by themselves.
+_TITLE_WORDS = {"mit", "isc", "apache", "bsd", "mpl", "epl", "eupl", "cddl", "boost", "artistic", "zlib", "unlicense", "cc0", "gpl", "lgpl", "agpl"}
 _PUBLIC = r"\W+(?:general\W+public\W+licen[cs]e|gpl)"
 _ALIASES = [(re.compile(p), name) for p, name in (
     (r"gplv(?=[1-9])", "gpl "), (r"(?:gnu\W+)?(?:lesser|library)" + _PUBLIC, "lgpl"), (r"(?:gnu\W+)?affero" + _PUBLIC, "agpl"),
@@ -96,6 +101,10 @@ _TAG = re.compile(r"SPDX-License-Identifier:[ \t]*(?!NONE\b|NOASSERTION\b)(\(*[\
 _BREAK = re.compile(r"\W*(?:(?:copyright|\(c\)|©).*)?", re.IGNORECASE)
 _SENTENCE = re.compile(r"(?<=[.:!?])\W+(?=[A-Z])")
 
+#: What stands between the licences of a notice that names several.
+_EITHER = re.compile(r"(?:\W+(and/or|and|or)\W+|\s*(/)\s*)(?:(?:under|the)\W+)*", re.IGNORECASE)
+_DENIED = re.compile(r"\bnot\W+(?:\w+\W+)?(?:licen[cs]ed|released|distributed|available|provided|covered)\W+(?:under|by)\W+(?:the|an?)\W", re.IGNORECASE)
+
 
 def _commons(found: re.Match) -> str:
     """One word for each kind of Creative Commons licence, however it is spelled."""
@@ -145,9 +154,28 @@ class Notices:
             for w, n in c.items():
                 self.postings[w].append((k, n * self.weight[w] / norm))
 
-    def nearest(self, text: str) -> tuple[float, str | None]:
-        """Highest cosine from ``LIKENESS`` on and the name it belongs to; the first notice wins ties."""
+    def several(self, text: str) -> tuple[float, str | None]:
+        """The licences between which a notice says "and" or "or", as an SPDX expression, with the least of their cosines."""
+        first, *rest = _EITHER.split(re.sub(r"(?i)\b(?:dual|double|multi)\b\W*", "", text))
+        parts = [first, *("Licensed under the " + part for part in rest[2::3])]
+        found = [(score, name) for score, name in (self.nearest(part, one=True) for part in parts) if name]
+        names = list(dict.fromkeys(name for _, name in found))
+        if len(names) < 2:
+            return 0.0, None
+        # Under a dual licence "and" offers a choice too.
+        choice = re.search(r"(?i)\b(?:dual|or)\b|/", text)
+        return min(found)[0], (" OR " if choice else " AND ").join(names)
+
+    def nearest(self, text: str, one: bool = False) -> tuple[float, str | None]:
+        """Highest cosine from ``LIKENESS`` on and the name it belongs to; the first notice wins ties.
+
+        A text that names several licences gives all of them, but for ``one``.
+        """
         counts = Counter(_words(text))
+        if not one and len(_TITLE_WORDS & counts.keys()) > 1 and _EITHER.search(text):
+            score, names = self.several(text)
+            if names and not _DENIED.search(text):
+                return score, names
         known = {w: n * self.weight[w] for w, n in counts.items() if w in self.weight}
         inside = sum(v * v for v in known.values())
         norm = inside + self.rarest**2 * sum(n * n for w, n in counts.items() if w not in known)
@@ -159,7 +187,7 @@ class Notices:
             for k, other in self.postings[w]:
                 dots[k] += value * other
         score, k = max(((dot / math.sqrt(norm), -k) for k, dot in dots.items() if self.marks[k] <= counts.keys()), default=(0.0, 0))
-        return (score, self.names[-k]) if score >= LIKENESS else (0.0, None)
+        return (score, self.names[-k]) if score >= LIKENESS and not _DENIED.search(text) else (0.0, None)
 
     def best(self, text: str | None, whole: bool) -> dict:
         """The tag of a text, or the best notice among its passages and the text as a whole if ``whole``."""
@@ -170,7 +198,7 @@ class Notices:
         words = {*_WORD.findall(text.lower()), *_words(text)}
         if not any(marks <= words for marks in self.marks):
             return {"license": None, "score": None}
-        score, name = max(map(self.nearest, [*_passages(text), *([text] if whole else [])]), key=lambda s: s[0], default=(0.0, None))
+        score, name = max([*map(self.nearest, _passages(text)), *([self.nearest(text, one=True)] if whole else [])], key=lambda s: s[0], default=(0.0, None))
         name = next((longer for longer, words in LONGER.get(name, ()) if re.search(words, text)), name)
         return {"license": name, "score": min(1.0, score) if name else None}
 

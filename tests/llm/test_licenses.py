@@ -37,3 +37,16 @@ def test_versions_and_variants_are_told_apart():
             ("// SPDX-License-Identifier: Apache-2.0", "Apache-2.0"), ("/* SPDX-License-Identifier: MIT OR ISC */", "MIT OR ISC"),
             ("Released under the Foo License.", None), ("to the of and for it " * 50 + "software", None)]:
         assert known.best(text, False)["license"] == name, text
+
+
+def test_notices_that_name_several_licences_or_deny_one():
+    # Made up for the test, after sentences that such files have.
+    gpl = "This program is free software; you can redistribute it and/or modify\n it under the terms of the GNU General Public License version 2 as\n published by the Free Software Foundation."
+    known = Notices(NOTICES)
+    for text, name in [
+            (gpl, "GPL-2.0"), ("GNU General Public License version 2 only", "GPL-2.0"), ("Dual licensed under GPL v2 and MIT License", "GPL-2.0 OR MIT"),
+            ("Apache License, Version 2.0 or the MIT license", "Apache-2.0 OR MIT"),
+            ("Licensed under either of the Apache License, Version 2.0 or the MIT license", "Apache-2.0 OR MIT"),
+            ("Licensed under the MIT License and the ISC License.", "MIT AND ISC"), ("This project is not released under the MIT License.", None),
+            ("This is not released under the MIT License or the ISC License.", None), ("Released under the MIT License and/or thanks.", "MIT")]:
+        assert known.best(text, False)["license"] == name, (text, known.best(text, False))
