@@ -42,7 +42,8 @@ THRESHOLD = 75
 SKETCH, WIDE_SKETCH = 64, 256
 #: Chance of missing a link at the threshold that each of the two sketches may have.
 MISSED = 7e-7
-STAR_SHARE = 1000
+#: Most documents on each side of a block of pairs that one task compares.
+STAR_SHARE = 400
 
 
 def _sketch_batches(batches, width: int):
@@ -110,20 +111,30 @@ def _compared(pairs: DataFrame, sets: DataFrame, a: str, b: str) -> DataFrame:
 def _beside_centres(stars: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Pairs around one centre that neither the centre's links nor distances and wide sketches settle."""
     wide = sets.select("doc_id", F.size("hashes").alias("n"), F.slice("hashes", 1, WIDE_SKETCH).alias("wide"))
-    spread = stars.groupBy("centre").agg(F.ceil(F.count("*") / STAR_SHARE).cast("int").alias("shares"))
     members = (stars.withColumn("far", 1 - F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared")))
-               .withColumn("linked", _similar(F.col("shared"), F.col("size_a"), F.col("size_b"), threshold))
-               .select("centre", "doc_id", "far", "linked").join(spread, "centre").join(wide, "doc_id"))
-    loose = (members.filter(~F.col("linked"))
-             .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1))).alias("x"))
-    others = members.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.col("shares")).cast("int")).alias("y")
+               .withColumn("linked", _similar(F.col("shared"), F.col("size_a"), F.col("size_b"), threshold)))
+    # Large stars are cut into blocks of loose documents (rows) and of all members (columns).
+    blocks = lambda count: F.ceil(count / STAR_SHARE).cast("int")
+    spread = members.groupBy("centre").agg(blocks(F.count_if(~F.col("linked"))).alias("rows"), blocks(F.count("*")).alias("columns"))
+    members = (members.select("centre", "doc_id", "far", "linked").join(spread.filter("rows > 0"), "centre")
+               .join(wide, "doc_id"))
+    own = lambda count: F.pmod(F.xxhash64("doc_id"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    # A block's bytes say little about its work, so Spark must not merge the partitions of small ones.
+    tasks = int(stars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = ["centre", "row", "column"]
+    loose = (members.filter(~F.col("linked")).withColumn("row", own("rows")).withColumn("column", every("columns"))
+             .repartition(tasks, *block).alias("x"))
+    others = (members.withColumn("row", every("rows")).withColumn("column", own("columns"))
+              .repartition(tasks, *block).alias("y"))
     reach = 1 - threshold / 100 + 1e-9
     common = F.size(F.array_intersect("x.wide", "y.wide"))
     whole = (F.col("x.n") <= WIDE_SKETCH) & (F.col("y.n") <= WIDE_SKETCH)
     # The smaller set holds at most all of what is shared.
     sized = 100 * F.least("x.n", "y.n") >= threshold * F.greatest("x.n", "y.n")
     maybe = F.when(whole, _similar(common, F.col("x.n"), F.col("y.n"), threshold)).otherwise(common >= least_shared(WIDE_SKETCH, threshold))
-    return (loose.join(others, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.share") == F.col("y.share"))
+    return (loose.join(others, (F.col("x.centre") == F.col("y.centre")) & (F.col("x.row") == F.col("y.row"))
+                       & (F.col("x.column") == F.col("y.column"))
                        & (F.col("x.doc_id") != F.col("y.doc_id"))
                        & (F.abs(F.col("x.far") - F.col("y.far")) <= reach)
                        & sized & maybe)
@@ -168,7 +179,7 @@ def near_duplicate_groups(docs: DataFrame, threshold: int = THRESHOLD, width: in
     filled = sketches.filter("n > 0 and doc_id is not null")
     first = filled.groupBy("digest").agg(F.min("doc_id").alias("doc_id"))
     single = filled.join(first, ["digest", "doc_id"]).select("doc_id", "sketch")
-    links = verified_links(_rare_values(single, threshold), texts, threshold, width).select("u", "v")
+    links = cut_lineage(verified_links(_rare_values(single, threshold), texts, threshold, width).select("u", "v"))
     same = filled.join(first.withColumnRenamed("doc_id", "first"), "digest").select("doc_id", "first")
     groups = linked_groups(same, links)
     return (sketches.select("doc_id", F.col("n").alias("n_shingles")).join(groups, "doc_id", "left")

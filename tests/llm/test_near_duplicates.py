@@ -3,6 +3,7 @@ import random
 
 import pytest
 
+from tessera.llm import near_duplicates
 from tessera.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from tessera.llm.shingles import shingle_hashes, word_hashes
 
@@ -104,3 +105,26 @@ def test_low_thresholds_lose_no_links(spark):
     assert all(r.component_id == r.doc_id // 2 * 2 for r in found)
     with pytest.raises(ValueError):
         near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), threshold=10)
+
+
+def test_blocks_of_a_large_group_lose_no_links_and_links_are_found_once(spark, monkeypatch, capsys):
+    rng = random.Random(3)
+    words = lambda n: [f"u{rng.randrange(10**6)}" for _ in range(n)]
+    # Made-up texts: one passage in all of them, and pairs that share most of the rest.
+    passage, rows = words(60), []
+    for k in range(0, 60, 2):
+        own = words(60)
+        rows += [(k, " ".join(passage + own)), (k + 1, " ".join(passage + own[:-3] + words(3)))]
+    plans = []
+    real = near_duplicates.linked_groups
+
+    def seen(same, links):
+        capsys.readouterr()
+        links.explain()
+        plans.append(capsys.readouterr().out)
+        return real(same, links)
+
+    monkeypatch.setattr(near_duplicates, "linked_groups", seen)
+    monkeypatch.setattr(near_duplicates, "STAR_SHARE", 4)
+    assert groups(spark, rows) == brute_force(rows)
+    assert len(plans) == 1 and "Scan" in plans[0] and "Join" not in plans[0]
