@@ -31,6 +31,15 @@ def _edges(spark, polygons):
          for p, q in zip(ring, ring[1:])], "district_id long, ring int, x0 double, y0 double, x1 double, y1 double")
 
 
+def test_points_meet_only_edges_of_districts_that_may_hold_them(spark):
+    row = {i: [[(10 * i, 0), (10 * i, 10), (10 * i + 10, 10), (10 * i + 10, 0), (10 * i, 0)]] for i in range(5)}
+    points = spark.createDataFrame([(1, 45.0, 5.0), (2, 5.0, 5.0), (3, 20.0, 5.0), (4, 60.0, 5.0)], "sighting_id long, x double, y double")
+    beside = {(r.sighting_id, r.district_id) for r in J.edges_beside(points, _edges(spark, row), "sighting_id").collect()}
+    assert beside == {(1, 4), (2, 0), (3, 1), (3, 2)}
+    found = {(r.sighting_id, r.district_id, r.location) for r in J.locate_points(points, _edges(spark, row)).collect()}
+    assert found == {(1, 4, "interior"), (2, 0, "interior"), (3, 1, "boundary"), (3, 2, "boundary")}
+
+
 RELATIONS = [
     (SQUARE, (2, 2, 3, 3), "2FF1FF212"),          # within
     (SQUARE, (0, 0, 10, 10), "2FFF1FFF2"),        # equal
