@@ -105,3 +105,16 @@ def test_join_fixture_counts(spark):
         per_window = {r.b_line_no: r["count"] for r in inter.groupBy("b_line_no").count().collect()}
         assert inter.count() == 85
         assert [per_window.get(i, 0) for i in range(1, 6)] == [20, 20, 17, 16, 12]
+
+
+def test_windows_count_copies_once_and_pairs_are_not_doubled(spark, tmp_path, capsys):
+    lines = [(1, "windows/a.csv", 1, "0,0,10,10"), (2, "windows/a.csv", 2, "10,10,5,5"), (3, "windows/a.csv", 3, "50,50,60,60")]
+    spark.createDataFrame(lines, "line_id long, path string, line_no int, line string").write.parquet(f"{tmp_path}/raw_lines.parquet")
+    fixes = [(1, 7, 1.0, 1.0), (2, 7, 10.0, 10.0), (2, 7, 10.0, 10.0), (3, 8, 5.0, 5.0), (4, 8, 11.0, 5.0), (5, 9, 9.0, 0.0)]
+    spark.createDataFrame(fixes, "sighting_id long, device_id long, x double, y double").write.parquet(f"{tmp_path}/sightings.parquet")
+    counts = J.sightings_in_windows(spark, str(tmp_path))
+    assert sorted(map(tuple, counts.collect())) == [(1, 4, 3), (2, 2, 2), (3, 0, 0)]
+    capsys.readouterr()
+    counts.explain()
+    # Spark expands every pair once for each distinct count.
+    assert "Expand" not in capsys.readouterr().out
