@@ -40,6 +40,14 @@ def test_points_meet_only_edges_of_districts_that_may_hold_them(spark):
     assert found == {(1, 4, "interior"), (2, 0, "interior"), (3, 1, "boundary"), (3, 2, "boundary")}
 
 
+def test_district_counts_do_not_double_the_located_sightings(spark, capsys):
+    counts = J.district_sighting_counts(spark, tables_dir("sf0.01"))
+    capsys.readouterr()
+    counts.explain()
+    # Spark expands every row once for each distinct count.
+    assert "Expand" not in capsys.readouterr().out
+
+
 RELATIONS = [
     (SQUARE, (2, 2, 3, 3), "2FF1FF212"),          # within
     (SQUARE, (0, 0, 10, 10), "2FFF1FFF2"),        # equal
